@@ -45,14 +45,20 @@ def title_key(c: Column | str) -> Column:
     return norm(cut(c))
 
 
+def split_keep_empty(c: Column | str, pattern: str) -> Column:
+    """Split at every match of ``pattern``, keeping empty fields; '' gives [''] (one empty field)."""
+    c = col_of(c)
+    return F.when(c == "", F.array(F.lit(""))).otherwise(F.split(c, pattern, -1))
+
+
 def split_tab_runs(c: Column | str) -> Column:
     """Fields of a list line: split at every run of one or more tabs."""
-    return F.split(col_of(c), "\t+", -1)
+    return split_keep_empty(c, "\t+")
 
 
 def split_literal(c: Column | str, sep: str) -> Column:
     """Split at every occurrence of a literal separator, keeping empty fields."""
-    return F.split(col_of(c), _regex_quote(sep), -1)
+    return split_keep_empty(c, _regex_quote(sep))
 
 
 def field(arr: Column, i: int) -> Column:

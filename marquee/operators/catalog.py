@@ -98,7 +98,7 @@ def genres_of_actor(genres: DataFrame, actors: DataFrame, actor: str) -> DataFra
 
 def plots_of_actor(plots: DataFrame, actors: DataFrame, actor: str) -> DataFrame:
     """Plot records whose title is one of ``actor``'s catalog titles."""
-    return plots.join(_titles_with(actors, "person", actor), "title", "left_semi")
+    return plots.join(_titles_with(actors, "person", actor), "title", "left_semi").select("record_id", "title", "plot")
 
 
 def flatten_catalog(catalog: DataFrame) -> DataFrame:
