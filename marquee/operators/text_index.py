@@ -3,7 +3,7 @@
 The index is relational: one posting ``(record_id, title, bucket, tf, weight)`` per plot
 record and hash bucket, not a vector column. Each plot record is its own document even when
 titles repeat. Stems and buckets are computed once per distinct token and joined back; the
-join is salted because a few tokens ('the', 'a' is a stop word but 'the' is not) occur in
+join is salted because a few tokens (such as 'the', which is not a stop word) occur in
 nearly every record.
 """
 
@@ -68,22 +68,29 @@ def term_buckets(vocabulary: DataFrame, num_features: int = NUM_FEATURES) -> Dat
     return vocabulary.select("token", "stem", hash_bucket("stem", num_features).alias("bucket"))
 
 
-def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, **salt) -> DataFrame:
-    """(record_id, title, bucket, tf): stemmed term counts per record and hash bucket.
+def bucket_counts(counts: DataFrame, vocabulary: DataFrame, **salt) -> DataFrame:
+    """(record_id, title, bucket, tf): token counts mapped to stem buckets and summed.
 
-    Counts per (record, token) are reduced first, then joined to the stemmed vocabulary;
-    colliding terms add up in their bucket. Records without terms give no rows.
+    The vocabulary join is salted on token; colliding terms add up in their bucket.
     """
-    counts = token_counts(tokens)
-    distinct_tokens = counts.select("token").distinct()
-    vocab = term_buckets(stem_column(distinct_tokens, "token", "stem"), num_features).select("token", "bucket")
     return (
-        salted_join(counts, vocab, ["token"], **salt)
+        salted_join(counts, vocabulary.select("token", "bucket"), ["token"], **salt)
         .groupBy("record_id", "title", "bucket")
         .agg(F.sum("n").alias("tf"))
     )
 
 
+def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, **salt) -> DataFrame:
+    """(record_id, title, bucket, tf): stemmed term counts per record and hash bucket.
+
+    Counts per (record, token) are reduced first, then joined to the stemmed vocabulary of
+    distinct tokens. Records without terms give no rows.
+    """
+    counts = token_counts(tokens)
+    vocab = term_buckets(stem_column(counts.select("token").distinct(), "token", "stem"), num_features)
+    return bucket_counts(counts, vocab, **salt)
+
+
 def idf_table(tf: DataFrame, n_docs: Column | int) -> DataFrame:
     """(bucket, df, idf) with idf = ln((N + 1) / (df + 1)); at most ``num_features`` rows."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
@@ -94,11 +101,6 @@ def idf_table(tf: DataFrame, n_docs: Column | int) -> DataFrame:
     )
 
 
-def document_count(plots: DataFrame) -> Column:
-    """N as a scalar subquery: every accepted plot record counts, with or without terms."""
-    return plots.select(F.count("*")).scalar()
-
-
 def weighted_postings(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """(record_id, title, bucket, tf, weight = tf * idf). The IDF table has at most
     ``num_features`` rows, so it is broadcast."""

@@ -1,11 +1,14 @@
 """Plot indexing and search jobs over a data folder (``plot_records``, ``plot_searches``).
 
-The index is one lazy plan from raw plot records to weighted postings; the search jobs build
-on it, so Catalyst prunes what a search does not need. ``index_plots_tfidf`` stores it.
+The index (accepted plots, tokens, stemmed vocabulary, bucket counts, IDF and weighted
+postings) is built once per version of the plot records and stored; every search job reads
+the stored postings. ``index_plots_tfidf`` builds and stores a fresh copy on request.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +17,12 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning as cl
 from marquee.operators import search as se
 from marquee.operators import text_index as ti
-from marquee.plans.lists import parsed_plots
-from marquee.session import fresh_path
-from marquee.sources.files import read_table
-from marquee.sources.sinks import write_quarantine
+from marquee.functions.stemming import stem_column
+from marquee.plans.lists import PLOT_RECORDS, parsed_plots
+from marquee.session import completed_build, fresh_path, input_version, mark_completed, shared_root
+from marquee.sources.files import read_table, table_path
+from marquee.sources.sinks import store_table, write_quarantine
+from marquee.operators.skew import salted_join
 
 PLOT_SEARCHES = "plot_searches"
 DEFAULT_QUERY = "war rebels hope"
@@ -27,17 +32,56 @@ DEFAULT_QUERY = "war rebels hope"
 class PlotIndex:
     plots: DataFrame
     tokens: DataFrame
+    vocabulary: DataFrame
     tf: DataFrame
     idf: DataFrame
     postings: DataFrame
 
 
+_PARTS = ("plots", "tokens", "vocabulary", "tf", "idf", "postings")
+
+
+def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIndex:
+    """Build the TF-IDF plot index from raw plot records, storing each stage under ``out_dir``.
+
+    Every stage reads the stored output of the one before, so no stage recomputes the text
+    pipeline and a lost executor costs only the stage it was in.
+    """
+    plots = store_table(cl.accepted(parsed_plots(spark, data_dir)), f"{out_dir}/plots")
+    tokens = store_table(ti.tokenize_plots(plots), f"{out_dir}/tokens")
+    counts = store_table(ti.token_counts(tokens), f"{out_dir}/counts")
+    vocabulary = store_table(
+        ti.term_buckets(stem_column(counts.select("token").distinct(), "token", "stem")), f"{out_dir}/vocabulary"
+    )
+    tf = store_table(ti.bucket_counts(counts, vocabulary), f"{out_dir}/tf")
+    idf = store_table(ti.idf_table(tf, plots.count()), f"{out_dir}/idf")
+    postings = ti.weighted_postings(tf, idf)
+    postings.repartitionByRange("bucket").sortWithinPartitions("bucket", "record_id").write.parquet(
+        f"{out_dir}/postings"
+    )
+    return load_plot_index(spark, out_dir)
+
+
+def load_plot_index(spark: SparkSession, index_dir: str) -> PlotIndex:
+    return PlotIndex(*[spark.read.parquet(f"{index_dir}/{part}") for part in _PARTS])
+
+
 def plot_index(spark: SparkSession, data_dir: str) -> PlotIndex:
-    plots = cl.accepted(parsed_plots(spark, data_dir))
-    tokens = ti.tokenize_plots(plots)
-    tf = ti.hashed_term_counts(tokens)
-    idf = ti.idf_table(tf, ti.document_count(plots))
-    return PlotIndex(plots, tokens, tf, idf, ti.weighted_postings(tf, idf))
+    """The stored plot index of a data folder, built on first use.
+
+    Indexes are kept under the shared folder, keyed by the plot table's location, size and
+    modification time, so every search job reuses one build until the plot records change.
+    """
+    source = table_path(data_dir, PLOT_RECORDS)
+    key = hashlib.sha1(f"{source}|{input_version(spark, source)}".encode()).hexdigest()
+    home = f"{shared_root(spark)}/marquee/plot_index/{key}"
+    done = completed_build(spark, home)
+    if done is not None:
+        return load_plot_index(spark, f"{home}/{done}")
+    build = uuid.uuid4().hex
+    index = build_plot_index(spark, data_dir, f"{home}/{build}")
+    mark_completed(spark, home, build)
+    return index
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +94,7 @@ def plot_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ti.stem_vocabulary(plot_index(spark, data_dir).tokens)
+    return plot_index(spark, data_dir).vocabulary.select("token", "stem")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +106,14 @@ def plot_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_plots_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the plots (quarantining rejects) and store the postings as Parquet.
+    """Clean the plots (quarantining rejects) and build and store the TF-IDF postings.
 
-    Files are sorted by bucket, so a search that filters on a few buckets skips row groups.
+    Posting files are sorted by bucket, so a search that filters on a few buckets skips row
+    groups.
     """
     out_dir = out_dir or fresh_path(spark, "index_plots_tfidf")
     write_quarantine(cl.rejected(parsed_plots(spark, data_dir), "record_id"), f"{out_dir}/rejects")
-    postings = plot_index(spark, data_dir).postings
-    postings.repartitionByRange("bucket").sortWithinPartitions("bucket", "record_id").write.parquet(
-        f"{out_dir}/postings"
-    )
-    return spark.read.parquet(f"{out_dir}/postings")
+    return build_plot_index(spark, data_dir, f"{out_dir}/index").postings
 
 
 def _one_query_result(top: DataFrame) -> DataFrame:
@@ -83,14 +124,14 @@ def search_plots(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k:
     """Top ``k`` titles for a raw keyword query, scored as stored index weights / 10,000."""
     index = plot_index(spark, data_dir)
     buckets = se.query_buckets(se.single_query(spark, q))
-    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets), k))
+    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets, index.idf), k))
 
 
 def search_plots_analyzed(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k: int = 20) -> DataFrame:
     """As ``search_plots`` with the query lower-cased, stop words dropped and stemmed."""
     index = plot_index(spark, data_dir)
     buckets = se.analyzed_query_buckets(se.single_query(spark, q))
-    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets), k))
+    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets, index.idf), k))
 
 
 def search_plots_cosine(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k: int = 20) -> DataFrame:
@@ -101,23 +142,41 @@ def search_plots_cosine(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUE
     return _one_query_result(se.top_titles(scores, k))
 
 
+def query_texts(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """Each distinct search text once with a numeric query id, stored so the ids stay fixed.
+
+    A search's answer depends only on its text, and a few popular phrases make up a large
+    share of the log, so each text is scored once; numeric ids keep the long texts out of
+    the scoring shuffles.
+    """
+    texts = log.select("terms").distinct().withColumn("query_id", F.monotonically_increasing_id())
+    return store_table(texts, fresh_path(spark, "query_texts"))
+
+
+def _answers_by_search(spark: SparkSession, index: PlotIndex, log: DataFrame, k: int) -> DataFrame:
+    texts = query_texts(spark, log)
+    answers = se.top_titles(se.score_postings(index.postings, se.query_buckets(texts), index.idf), k)
+    ids = salted_join(log.select("search_id", "terms"), texts, ["terms"]).select("search_id", "query_id")
+    return salted_join(ids, answers, ["query_id"]).select("search_id", "rank", "title", "score")
+
+
 def search_log_results(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Every logged search answered in one batch: top ``k`` titles per search_id."""
-    index = plot_index(spark, data_dir)
-    queries = searches(spark, data_dir).select(F.col("search_id").alias("query_id"), "terms")
-    top = se.top_titles(se.score_postings(index.postings, se.query_buckets(queries)), k)
-    return top.select(F.col("query_id").alias("search_id"), "rank", "title", "score")
+    """Every logged search answered in one batch: top ``k`` titles per search_id.
+
+    Each distinct search text is scored once; the answers are then attached to every
+    search_id with that text (salted, as popular phrases are hot keys).
+    """
+    return _answers_by_search(spark, plot_index(spark, data_dir), searches(spark, data_dir), k)
 
 
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches for which no plot scores above zero (empty searches included)."""
     index = plot_index(spark, data_dir)
     log = searches(spark, data_dir)
-    queries = log.select(F.col("search_id").alias("query_id"), "terms")
-    hits = se.score_postings(index.postings, se.query_buckets(queries)).select(
-        F.col("query_id").alias("search_id")
-    ).distinct()
-    return log.join(hits, "search_id", "left_anti").select("search_id", "searched_at", "user_id", "terms")
+    texts = query_texts(spark, log)
+    hit_texts = se.score_postings(index.postings, se.query_buckets(texts), index.idf).select("query_id").distinct()
+    hits = texts.join(hit_texts, "query_id", "left_semi").select("terms")
+    return log.join(hits, "terms", "left_anti").select("search_id", "searched_at", "user_id", "terms")
 
 
 def similar_plots(spark: SparkSession, data_dir: str, ids: list[int] | None = None, k: int = 20) -> DataFrame:

@@ -30,3 +30,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` and MLlib at the shared folder if the context has none."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/marquee/_checkpoints")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder: changes whenever the input is rewritten."""
+    fs, hpath = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{fs.getContentSummary(hpath).getLength()}-{status.getModificationTime()}"
+
+
+_DONE = "_COMPLETED-"
+
+
+def completed_build(spark: SparkSession, home: str) -> str | None:
+    """The name of a finished build under ``home``, if any."""
+    fs, hpath = _fs(spark, home)
+    if not fs.exists(hpath):
+        return None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(_DONE):
+            return name[len(_DONE):]
+    return None
+
+
+def mark_completed(spark: SparkSession, home: str, build: str) -> None:
+    """Record that the build ``build`` under ``home`` is complete (readers only use completed builds)."""
+    fs, _ = _fs(spark, home)
+    jvm = spark.sparkContext._jvm
+    fs.createNewFile(jvm.org.apache.hadoop.fs.Path(f"{home}/{_DONE}{build}"))

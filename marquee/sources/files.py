@@ -16,8 +16,22 @@ PLOT_DELIMITER = "-" * 79
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A stored Parquet table ``name`` of a data folder, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table that arrives in fewer partitions than the cluster has cores one partition
+    per core, so text parsing and tokenizing run in parallel. Large inputs already come in many
+    splits and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
