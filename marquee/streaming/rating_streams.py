@@ -30,6 +30,7 @@ REJECT_SCHEMA = "line_id bigint, line string, reason string"
 COUNT_SCHEMA = "movie_id int, n bigint, total double"
 HOURLY_SCHEMA = "hour timestamp, user_id int, n bigint"
 LATEST_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, line_id bigint"
+LATEST_SCHEMA_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "line_id"]
 
 # How far behind the newest landed line a repeated delivery may still arrive.
 DEDUP_DELAY = "1 day"
