@@ -62,14 +62,26 @@ def _titles_with(pairs: DataFrame, value_col: str, value: str) -> DataFrame:
     return pairs.where(F.col(value_col) == value).select("title").distinct()
 
 
-def titles_by_genre(catalog: DataFrame, genres: DataFrame, genre: str) -> DataFrame:
+def catalog_for(keys: DataFrame, genres: DataFrame, actors: DataFrame, actresses: DataFrame) -> DataFrame:
+    """Catalog rows of the titles in ``keys`` only.
+
+    Optimizers do not move a join below ``collect_list`` (its element order is not
+    deterministic), so the pair tables are restricted to the wanted titles before grouping.
+    """
+    return build_catalog(
+        genres.join(keys, "title", "left_semi"),
+        actors.join(keys, "title", "left_semi"),
+        actresses.join(keys, "title", "left_semi"),
+    )
+
+
+def titles_by_genre(genres: DataFrame, actors: DataFrame, actresses: DataFrame, genre: str) -> DataFrame:
     """Catalog rows whose genres contain ``genre`` as a whole element (case-sensitive).
 
-    The genre pairs pick the titles first; the semi join is pushed below the catalog's
-    grouping, so only matching titles are grouped.
+    The genre pairs pick the titles first, and only those titles are grouped.
     """
     keys = _titles_with(genres, "genre", genre)
-    return catalog.join(keys, "title", "left_semi").where(F.array_contains(GENRES, genre))
+    return catalog_for(keys, genres, actors, actresses).where(F.array_contains(GENRES, genre))
 
 
 def titles_by_genre_and_actor(genres: DataFrame, actors: DataFrame, genre: str, actor: str) -> DataFrame:
@@ -78,7 +90,7 @@ def titles_by_genre_and_actor(genres: DataFrame, actors: DataFrame, genre: str,
 
 
 def titles_for_couple(
-    catalog: DataFrame, genres: DataFrame, actors: DataFrame, actresses: DataFrame, actor: str, actress: str, genre: str
+    genres: DataFrame, actors: DataFrame, actresses: DataFrame, actor: str, actress: str, genre: str
 ) -> DataFrame:
     """Catalog rows featuring ``actor`` and ``actress`` together in ``genre``."""
     keys = (
@@ -86,7 +98,7 @@ def titles_for_couple(
         .join(_titles_with(actresses, "person", actress), "title")
         .join(_titles_with(genres, "genre", genre), "title")
     )
-    return catalog.join(keys, "title", "left_semi").where(
+    return catalog_for(keys, genres, actors, actresses).where(
         F.array_contains(ACTORS, actor) & F.array_contains(ACTRESSES, actress) & F.array_contains(GENRES, genre)
     )
 

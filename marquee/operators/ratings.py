@@ -72,7 +72,36 @@ RATING_COLUMNS = ["line_id", "user_id", "movie_id", "rating", "rated_at", "lande
 
 def accepted_ratings(parsed: DataFrame) -> DataFrame:
     """One row per accepted line_id (a line delivered twice counts once)."""
-    return parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS).dropDuplicates(["line_id"])
+    return accepted_lines(parsed).dropDuplicates(["line_id"])
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Accepted rows with repeated deliveries still present.
+
+    Summaries keyed by movie or user remove the copies inside their own grouping: a copy has
+    the same movie and user as the original, so one shuffle serves both.
+    """
+    return parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
+
+
+def per_pair(lines: DataFrame, first: str, second: str) -> DataFrame:
+    """(first, second, n, total, first_at, last_at) per pair of keys, each line_id counted once.
+
+    The lines are shuffled once by the pair; the de-duplication by line_id and the per-pair
+    aggregate then run in the same tasks. Pairing with the second key spreads a movie rated by
+    everyone, or a user who rated everything, over many tasks.
+    """
+    once = (
+        lines.repartition(first, second)
+        .groupBy(first, second, "line_id")
+        .agg(F.first("rating").alias("rating"), F.first("rated_at").alias("rated_at"))
+    )
+    return once.groupBy(first, second).agg(
+        F.count("*").alias("n"),
+        F.sum("rating").alias("total"),
+        F.min("rated_at").alias("first_at"),
+        F.max("rated_at").alias("last_at"),
+    )
 
 
 def rating_rejects(parsed: DataFrame) -> DataFrame:
@@ -130,7 +159,7 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The current rating per (user_id, movie_id): latest rated_at, ties to the larger line_id.
 
-    ``max_by`` over a (rated_at, line_id) struct is a partial aggregate, so a user with a
+    The max of a (rated_at, line_id, rating) struct is a partial aggregate, so a user with a
     large share of all ratings is pre-reduced on every task before the shuffle.
     """
     timed = ratings.where(F.col("rated_at").isNotNull())
@@ -141,12 +170,12 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def title_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def title_rating_summary(lines: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rated movie: ratings, distinct raters, mean, and the title of its first movie line."""
-    stats = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("ratings"),
-        F.countDistinct("user_id").alias("raters"),
-        F.avg("rating").alias("mean_rating"),
+    stats = per_pair(lines, "movie_id", "user_id").groupBy("movie_id").agg(
+        F.sum("n").alias("ratings"),
+        F.count("*").alias("raters"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
     first_title = movies.groupBy("movie_id").agg(F.min(F.struct("line_id", "title")).alias("m")).select(
         "movie_id", F.col("m.title").alias("title")
@@ -154,13 +183,15 @@ def title_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return stats.join(first_title, "movie_id", "left").select("movie_id", "title", "ratings", "raters", "mean_rating")
 
 
-def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_rating_summary(lines: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rating-site genre: the number and mean of ratings of movies carrying it.
 
     Ratings are first reduced to (movie_id, count, sum), so the genre join works on one row
     per movie instead of one per rating.
     """
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    per_movie = per_pair(lines, "movie_id", "user_id").groupBy("movie_id").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("s")
+    )
     genres = movies.select("movie_id", F.explode("genres").alias("genre")).distinct()
     return (
         per_movie.join(genres, "movie_id")
@@ -169,13 +200,14 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_summary(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("user_id").agg(
-        F.count("*").alias("ratings"),
-        F.countDistinct("movie_id").alias("movies"),
-        F.avg("rating").alias("mean_rating"),
-        F.min("rated_at").alias("first_at"),
-        F.max("rated_at").alias("last_at"),
+def user_activity_summary(lines: DataFrame) -> DataFrame:
+    """Per user: ratings, distinct movies, mean rating and first and last rating time."""
+    return per_pair(lines, "user_id", "movie_id").groupBy("user_id").agg(
+        F.sum("n").alias("ratings"),
+        F.count("*").alias("movies"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 

@@ -1,42 +1,59 @@
 """Topic clustering of plots with latent Dirichlet allocation (MLlib's LDA).
 
-Documents are the hashed term counts of the plot index. The bucket ids are turned into a
-compact feature space with ``CountVectorizer`` (its vocabulary holds at most the number of
-hash buckets, so it is small by construction), which yields the sparse vectors LDA needs
-without any Python on the rows.
+Documents are the hashed term counts of the plot index: a record's (bucket, count) pairs
+become one sparse vector whose indices are the buckets themselves, so feature numbers are
+stable from run to run and topics can be described by bucket directly.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.text_index import NUM_FEATURES
+from marquee.session import ensure_checkpoint_dir
+
 TOPICS = 10
 SEED = 7
 MAX_ITER = 20
 
 
-def bucket_documents(tf: DataFrame) -> DataFrame:
-    """(record_id, title, words): each record's buckets repeated by their counts.
+@F.udf(VectorUDT())
+def _sparse_vector(size: int, entries: list) -> SparseVector:
+    return SparseVector(size, [e["bucket"] for e in entries], [float(e["tf"]) for e in entries])
+
 
-    A record's words are bounded by its own text length.
+def bucket_vectors(tf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """(record_id, title, features): each record's bucket counts as a sparse vector.
+
+    A record's entries are bounded by its own distinct terms; the one Python step builds
+    the vector object from the sorted (bucket, count) list.
     """
-    return tf.groupBy("record_id", "title").agg(
-        F.flatten(F.collect_list(F.array_repeat(F.col("bucket").cast("string"), F.col("tf").cast("int")))).alias("words")
-    )
+    entries = tf.groupBy("record_id", "title").agg(F.sort_array(F.collect_list(F.struct("bucket", "tf"))).alias("e"))
+    return entries.select("record_id", "title", _sparse_vector(F.lit(num_features), F.col("e")).alias("features"))
+
+
+def fixed_layout(vectors: DataFrame, partitions: int) -> DataFrame:
+    """The same documents always in the same partitions and order, so a fit with a fixed seed
+    sums in the same order and gives the same topics on every run."""
+    return vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id")
 
 
 def fit_topics(
-    docs: DataFrame, k: int = TOPICS, seed: int = SEED, max_iter: int = MAX_ITER
-) -> tuple[CountVectorizerModel, LDAModel, DataFrame]:
-    """Fit the vectorizer and LDA; return both models and the vectorized documents."""
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(docs)
-    vectors = cv.transform(docs)
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="features", optimizer="online")
-    return cv, lda.fit(vectors), vectors
+    vectors: DataFrame, k: int = TOPICS, seed: int = SEED, max_iter: int = MAX_ITER, optimizer: str = "em"
+) -> LDAModel:
+    """Fit LDA on a ``features`` vector column.
+
+    The default expectation-maximization optimizer spreads plots over the topics; on plot
+    text dominated by a few very common terms the online optimizer put every record in one
+    topic. EM checkpoints its document-term graph into the shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    lda = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="features", optimizer=optimizer, checkpointInterval=10)
+    return lda.fit(vectors)
 
 
 def dominant_topics(model: LDAModel, vectors: DataFrame) -> DataFrame:
@@ -47,11 +64,9 @@ def dominant_topics(model: LDAModel, vectors: DataFrame) -> DataFrame:
     )
 
 
-def topic_terms(cv: CountVectorizerModel, model: LDAModel, bucket_terms: DataFrame, n: int = 10) -> DataFrame:
+def topic_terms(model: LDAModel, bucket_terms: DataFrame, n: int = 10) -> DataFrame:
     """(topic, rank, bucket, term, weight): each topic's ``n`` heaviest buckets and a
     representative term (the most frequent stem of that bucket)."""
-    spark = bucket_terms.sparkSession
-    vocab = spark.createDataFrame([(i, int(b)) for i, b in enumerate(cv.vocabulary)], "term_index int, bucket int")
     topics = model.describeTopics(n).select(
         "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t")
     )
@@ -59,10 +74,9 @@ def topic_terms(cv: CountVectorizerModel, model: LDAModel, bucket_terms: DataFra
         topics.select(
             "topic",
             (F.col("pos") + 1).alias("rank"),
-            F.col("t.termIndices").alias("term_index"),
+            F.col("t.termIndices").alias("bucket"),
             F.col("t.termWeights").alias("weight"),
         )
-        .join(F.broadcast(vocab), "term_index")
         .join(bucket_terms, "bucket", "left")
         .select("topic", "rank", "bucket", "term", "weight")
     )

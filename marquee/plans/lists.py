@@ -152,8 +152,7 @@ def flatten_catalog_records(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def titles_by_genre(spark: SparkSession, data_dir: str, genre: str = "Horror") -> DataFrame:
-    genres, actors, actresses = catalog_pairs(spark, data_dir)
-    return cat.titles_by_genre(cat.build_catalog(genres, actors, actresses), genres, genre)
+    return cat.titles_by_genre(*catalog_pairs(spark, data_dir), genre)
 
 
 def titles_by_genre_and_actor(
@@ -170,9 +169,7 @@ def titles_for_couple(
     genres, actors, actresses = catalog_pairs(spark, data_dir)
     actor = actor if actor is not None else first_person(spark, data_dir)
     actress = actress if actress is not None else first_person(spark, data_dir, ACTRESS_RECORDS)
-    return cat.titles_for_couple(
-        cat.build_catalog(genres, actors, actresses), genres, actors, actresses, actor, actress, genre
-    )
+    return cat.titles_for_couple(genres, actors, actresses, actor, actress, genre)
 
 
 def _flat_records(spark: SparkSession, data_dir: str) -> DataFrame:

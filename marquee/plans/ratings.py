@@ -29,6 +29,12 @@ def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.accepted_ratings(parsed_ratings(spark, data_dir))
 
 
+def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rating rows with repeated deliveries still present (for summaries that drop
+    the copies inside their own grouping)."""
+    return rt.accepted_lines(parsed_ratings(spark, data_dir))
+
+
 def movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.parse_movie_rows(read_table(spark, data_dir, MOVIE_ROWS))
 
@@ -79,15 +85,15 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, table_dir: str | N
 
 
 def title_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.title_rating_summary(ratings_table(spark, data_dir), movies_table(spark, data_dir))
+    return rt.title_rating_summary(rating_lines(spark, data_dir), movies_table(spark, data_dir))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.genre_rating_summary(ratings_table(spark, data_dir), movies_table(spark, data_dir))
+    return rt.genre_rating_summary(rating_lines(spark, data_dir), movies_table(spark, data_dir))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.user_activity_summary(ratings_table(spark, data_dir))
+    return rt.user_activity_summary(rating_lines(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

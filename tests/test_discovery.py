@@ -96,14 +96,13 @@ def test_near_duplicate_pairs_recall_and_precision(spark):
 def test_topic_clusters_follow_the_laws(spark):
     rows = []
     for i in range(40):
-        group = i % 2
-        words = [str(b) for b in (range(0, 5) if group == 0 else range(100, 105)) for _ in range(3)]
-        rows.append((i, f"T{i}", words))
-    docs = spark.createDataFrame(rows, "record_id long, title string, words array<string>")
-    cv, model, vectors = topics.fit_topics(docs, k=2, seed=3, max_iter=30)
+        buckets = range(0, 5) if i % 2 == 0 else range(100, 105)
+        rows.extend((i, f"T{i}", b, 3) for b in buckets)
+    tf = spark.createDataFrame(rows, "record_id long, title string, bucket int, tf long")
+    vectors = topics.bucket_vectors(tf)
+    model = topics.fit_topics(vectors, k=2, seed=3, max_iter=30)
     first = {r.record_id: r.cluster for r in topics.dominant_topics(model, vectors).collect()}
     assert set(first.values()) == {0, 1}
     assert len({first[i] for i in range(0, 40, 2)}) == 1 and len({first[i] for i in range(1, 40, 2)}) == 1
-    cv2, model2, vectors2 = topics.fit_topics(docs, k=2, seed=3, max_iter=30)
-    again = {r.record_id: r.cluster for r in topics.dominant_topics(model2, vectors2).collect()}
+    again = {r.record_id: r.cluster for r in topics.dominant_topics(topics.fit_topics(vectors, k=2, seed=3, max_iter=30), vectors).collect()}
     assert again == first

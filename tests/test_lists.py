@@ -123,10 +123,10 @@ def test_catalog_lookups(spark):
     def titles(df):
         return sorted(r.title for r in df.collect())
 
-    assert titles(cat.titles_by_genre(catalog, genres, "Horror")) == ["Cold Attic", "Night Harbor"]
+    assert titles(cat.titles_by_genre(genres, actors, actresses, "Horror")) == ["Cold Attic", "Night Harbor"]
     assert titles(cat.titles_by_genre_and_actor(genres, actors, "Horror", "Vale, Tom (I)")) == ["Night Harbor"]
     assert titles(cat.titles_by_genre_and_actor(genres, actors, "Horror", "Vale, Tom")) == []
-    couple = cat.titles_for_couple(catalog, genres, actors, actresses, "Vale, Tom (I)", "Reed, Ana", "Sci-Fi")
+    couple = cat.titles_for_couple(genres, actors, actresses, "Vale, Tom (I)", "Reed, Ana", "Sci-Fi")
     assert titles(couple) == ["Iron Comet"]
     genre_set = sorted(r.genre for r in cat.genres_of_actor(genres, actors, "Vale, Tom (I)").collect())
     assert genre_set == ["Drama", "Horror", "Sci-Fi"]
