@@ -46,18 +46,24 @@ def term_sets(terms: DataFrame) -> DataFrame:
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """(record_id, band, signature): one banded MinHash signature per record and band.
 
-    Hash function i is xxhash64 seeded by the term and i; the minimum over the record's terms
-    is taken per function, then each band's ``rows`` minima are hashed into one signature.
+    Hash function i is xxhash64 of the term seeded with i. The minima are computed inside
+    each record's own term array, so no term-level rows are shuffled; each band's ``rows``
+    minima are then hashed into one signature.
     """
     n = bands * rows
-    per_term = sets.select("record_id", F.explode("terms").alias("term")).select(
-        "record_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.xxhash64("term", i))).alias("i", "h")
+    mins = F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda i: F.array_min(F.transform("terms", lambda t: F.xxhash64(t, i))),
+    )
+    signatures = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("mins"), b * rows + 1, rows)).alias("signature")),
     )
-    minima = per_term.groupBy("record_id", "i").agg(F.min("h").alias("h"))
     return (
-        minima.groupBy("record_id", (F.col("i") / rows).cast("int").alias("band"))
-        .agg(F.sort_array(F.collect_list(F.struct("i", "h"))).alias("mins"))
-        .select("record_id", "band", F.xxhash64(F.col("mins.h")).alias("signature"))
+        sets.where(F.size("terms") > 0)
+        .select("record_id", mins.alias("mins"))
+        .select("record_id", F.explode(signatures).alias("s"))
+        .select("record_id", "s.band", "s.signature")
     )
 
 
