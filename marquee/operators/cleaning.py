@@ -146,3 +146,22 @@ def credit_line(person: Column | str, titles: Column | str) -> Column:
     p = F.col(person) if isinstance(person, str) else person
     t = F.col(titles) if isinstance(titles, str) else titles
     return F.concat(p, F.lit(":::"), F.array_join(t, ";;"))
+
+
+def series_episode_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Episodes per series in the title list: (series, episodes).
+
+    A series line is quoted ('"Name" (1994) ...') and an episode line also carries a
+    '{Episode}' part. series = the line's title key (cut before '(', unquoted, stripped);
+    episodes = distinct episode lines. Counting distinct lines groups by (series, line)
+    first, so a series with thousands of episodes is spread over many tasks.
+    """
+    line = F.col(text_col)
+    episodes = lines.where(line.startswith('"') & line.contains("{")).select(
+        title_key(line).alias("series"), line.alias("line")
+    )
+    return (
+        episodes.where(F.col("series") != "")
+        .groupBy("series")
+        .agg(F.countDistinct("line").alias("episodes"))
+    )

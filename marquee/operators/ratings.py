@@ -253,3 +253,30 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 10000) -> DataFrame
     movie's actual ratings.
     """
     return ratings.groupBy("movie_id").agg(F.percentile_approx("rating", 0.5, accuracy).alias("median"))
+
+
+def rerating_changes(ratings: DataFrame) -> DataFrame:
+    """Movies a user rated more than once: first and latest rating and the change between them.
+
+    Over ratings with a rating time, per (user_id, movie_id) with two or more lines: ratings =
+    lines, first_rating = rating of the earliest (rated_at, line_id), latest_rating = rating of
+    the latest, change = latest_rating - first_rating. Both ends are partial aggregates.
+    """
+    timed = ratings.where(F.col("rated_at").isNotNull())
+    return (
+        timed.groupBy("user_id", "movie_id")
+        .agg(
+            F.count("*").alias("ratings"),
+            F.min(F.struct("rated_at", "line_id", "rating")).alias("a"),
+            F.max(F.struct("rated_at", "line_id", "rating")).alias("b"),
+        )
+        .where(F.col("ratings") >= 2)
+        .select(
+            "user_id",
+            "movie_id",
+            "ratings",
+            F.col("a.rating").alias("first_rating"),
+            F.col("b.rating").alias("latest_rating"),
+            (F.col("b.rating") - F.col("a.rating")).alias("change"),
+        )
+    )

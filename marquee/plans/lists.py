@@ -247,3 +247,8 @@ def read_cleaned_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_path(spark, "read_cleaned_pairs")
     clean_genre_list(spark, data_dir, out_dir)
     return read_keyed_text(spark, f"{out_dir}/text")
+
+
+def series_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct episode lines per series key of the title list."""
+    return cl.series_episode_counts(read_table(spark, data_dir, MOVIE_LINES))

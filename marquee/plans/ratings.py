@@ -167,3 +167,8 @@ def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_path(spark, "recommend_all_users")
     model = rec.train_als(_training_ratings(spark, data_dir, out_dir))
     return rec.recommend_all(model, 5)
+
+
+def rerating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and latest rating of every movie a user rated more than once."""
+    return rt.rerating_changes(ratings_table(spark, data_dir))
