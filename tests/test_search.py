@@ -6,7 +6,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from marquee.functions.hashing import hash_bucket
 from marquee.functions.stemming import stem
