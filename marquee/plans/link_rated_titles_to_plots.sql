@@ -33,7 +33,7 @@ plot_cut AS (
 plot_rows AS (
   SELECT record_id,
          regexp_replace(replace(split_part(heading, '(', 1), '"', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS title,
-         lower(replace(substr(s, pl_at, length(s) - pl_at), 'PL:', '')) AS plot,
+         lower(replace(replace(substr(s, pl_at, length(s) - pl_at), 'PL:', ''), 'İ', 'i' || chr(775))) AS plot,
          CASE WHEN record = '' THEN 'empty'
               WHEN pl_at = 0 THEN 'missing_plot'
               WHEN strpos(heading, '(') = 0 THEN 'missing_year'
