@@ -22,7 +22,7 @@ MAX_ITER = 20
 
 
 @F.udf(VectorUDT())
-def _sparse_vector(size: int, entries: list) -> SparseVector:
+def _sparse_vector(size, entries):
     return SparseVector(size, [e["bucket"] for e in entries], [float(e["tf"]) for e in entries])
 
 
