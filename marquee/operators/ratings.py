@@ -105,8 +105,8 @@ def per_pair(lines: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def rating_rejects(parsed: DataFrame) -> DataFrame:
-    """One (line_id, line, reason) row per rejected line_id."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").dropDuplicates(["line_id"])
+    """One (line_id, line, reason) row per rejected line_id (copies are identical rows)."""
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").distinct()
 
 
 # Options for one CSV record per line: quoted fields, doubled quotes inside them, and an empty

@@ -85,8 +85,9 @@ def plot_index(spark: SparkSession, data_dir: str) -> PlotIndex:
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per search_id (logged copies of a search are identical)."""
-    return read_table(spark, data_dir, PLOT_SEARCHES).dropDuplicates(["search_id"])
+    """One row per search_id (logged copies of a search are identical rows, so a plain
+    distinct removes them with a hash aggregate)."""
+    return read_table(spark, data_dir, PLOT_SEARCHES).distinct()
 
 
 def plot_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +154,17 @@ def query_texts(spark: SparkSession, log: DataFrame) -> DataFrame:
     return store_table(texts, fresh_path(spark, "query_texts"))
 
 
+def _search_ids(spark: SparkSession, log: DataFrame, texts: DataFrame) -> DataFrame:
+    """(search_id, query_id), stored: popular phrases are hot keys of this join."""
+    ids = salted_join(log.select("search_id", "terms"), texts, ["terms"]).select("search_id", "query_id")
+    return store_table(ids, fresh_path(spark, "search_ids"))
+
+
 def _answers_by_search(spark: SparkSession, index: PlotIndex, log: DataFrame, k: int) -> DataFrame:
+    log = store_table(log.select("search_id", "terms"), fresh_path(spark, "search_log"))
     texts = query_texts(spark, log)
+    ids = _search_ids(spark, log, texts)
     answers = se.top_titles(se.score_postings(index.postings, se.query_buckets(texts), index.idf), k)
-    ids = salted_join(log.select("search_id", "terms"), texts, ["terms"]).select("search_id", "query_id")
     return salted_join(ids, answers, ["query_id"]).select("search_id", "rank", "title", "score")
 
 
@@ -172,7 +180,7 @@ def search_log_results(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches for which no plot scores above zero (empty searches included)."""
     index = plot_index(spark, data_dir)
-    log = searches(spark, data_dir)
+    log = store_table(searches(spark, data_dir), fresh_path(spark, "search_log"))
     texts = query_texts(spark, log)
     hit_texts = se.score_postings(index.postings, se.query_buckets(texts), index.idf).select("query_id").distinct()
     hits = texts.join(hit_texts, "query_id", "left_semi").select("terms")
