@@ -152,17 +152,32 @@ def first_names(records: DataFrame, n: int = 13) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("name")).alias("rank"), "name")
 
 
-def movie_couples(genres: DataFrame, actors: DataFrame, actresses: DataFrame, **salt) -> DataFrame:
+# A title whose couple rows (actors x actresses x genres) exceed this is spread over many tasks.
+HOT_TITLE_ROWS = 100_000
+
+
+def movie_couples(genres: DataFrame, actors: DataFrame, actresses: DataFrame, hot_rows: int = HOT_TITLE_ROWS, **salt) -> DataFrame:
     """Every distinct (title, actor, actress, genre) of the catalog.
 
-    The result is the product of the three lists per title, so the joins are salted: a title
-    with thousands of credits is spread over many tasks instead of one.
+    The result is the product of the three lists per title, so a title with thousands of
+    credits would put millions of rows in one task. Per-title list sizes (three small
+    aggregates) give the titles whose product is large; the joins spread exactly those titles
+    over many tasks.
     """
     a = actors.select("title", F.col("person").alias("actor")).distinct()
     b = actresses.select("title", F.col("person").alias("actress")).distinct()
     g = genres.select("title", "genre").distinct()
-    couples = salted_join(a, b, ["title"], **salt)
-    return salted_join(couples, g, ["title"], **salt).select("title", "actor", "actress", "genre")
+    sizes = (
+        a.groupBy("title").agg(F.count("*").alias("na"))
+        .join(b.groupBy("title").agg(F.count("*").alias("nb")), "title")
+        .join(g.groupBy("title").agg(F.count("*").alias("ng")), "title")
+    )
+    hot_pairs = sizes.where(F.col("na") * F.col("nb") >= hot_rows).orderBy(F.desc(F.col("na") * F.col("nb"))).select("title")
+    hot_rows_ = sizes.where(F.col("na") * F.col("nb") * F.col("ng") >= hot_rows).orderBy(
+        F.desc(F.col("na") * F.col("nb") * F.col("ng"))
+    ).select("title")
+    couples = salted_join(a, b, ["title"], hot=hot_pairs, **salt)
+    return salted_join(couples, g, ["title"], hot=hot_rows_, **salt).select("title", "actor", "actress", "genre")
 
 
 def couples_per_title(actors: DataFrame, actresses: DataFrame) -> DataFrame:

@@ -161,3 +161,10 @@ def test_salted_join_matches_plain_join(spark):
     assert salted == plain
     left = sorted(tuple(r) for r in salted_join(big, small, ["k"], how="left", salts=4, min_rows=10).select("k", "v", "s").collect())
     assert left == sorted(tuple(r) for r in big.join(small, "k", "left").collect())
+
+
+def test_couples_with_every_title_salted_are_unchanged(spark):
+    genres, actors, actresses = pairs(spark)
+    plain = sorted(map(tuple, cat.movie_couples(genres, actors, actresses).collect()))
+    salted = sorted(map(tuple, cat.movie_couples(genres, actors, actresses, hot_rows=1, salts=4).collect()))
+    assert salted == plain
