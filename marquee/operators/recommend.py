@@ -61,6 +61,11 @@ def append_ratings(ratings: DataFrame, new_ratings: DataFrame) -> DataFrame:
     return ratings.select(*cols).unionByName(new_ratings.select(*cols))
 
 
+def retrain_with_user(ratings: DataFrame, new_ratings: DataFrame, **params) -> ALSModel:
+    """Serve a new user by appending their ratings and retraining from scratch (no fold-in)."""
+    return train_als(append_ratings(ratings, new_ratings), **params)
+
+
 def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
     """(user_id, rank, movie_id, score) for the given users' top ``n`` movies.
 

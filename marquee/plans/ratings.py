@@ -135,8 +135,7 @@ def train_recommender(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _retrained_for(spark: SparkSession, data_dir: str, user: int, out_dir: str):
     profile = read_table(spark, data_dir, TASTE_PROFILES).where(F.col("user_id") == user)
-    training = rec.append_ratings(_training_ratings(spark, data_dir, out_dir), profile)
-    model = rec.store_model(rec.train_als(training), f"{out_dir}/model")
+    model = rec.store_model(rec.retrain_with_user(_training_ratings(spark, data_dir, out_dir), profile), f"{out_dir}/model")
     return model, profile
 
 

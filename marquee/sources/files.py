@@ -60,3 +60,17 @@ def read_keyed_text(spark: SparkSession, path: str | list[str], sep: str = ":::"
     """
     parts = F.split(F.col("value"), "".join("\\" + ch if not ch.isalnum() else ch for ch in sep), 3)
     return spark.read.text(path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+
+
+def read_landed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(line_id, line, landed_at) for the lines of text files such as a ratings or movies CSV.
+
+    line_id is unique and stable for the same files and splits (partition-based ids);
+    landed_at is the file's modification time. The result feeds the same parsers as the
+    landed tables, so header lines and broken lines are quarantined, not fatal.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )

@@ -154,3 +154,16 @@ def test_factor_laws_and_reload(spark, planted, scratch_dir):
     brute = sorted((users[1] @ v for v in items.values()), reverse=True)[:3]
     mine = [r[3] for r in sorted((r for r in before if r[0] == 1), key=lambda r: r[1])]
     assert np.allclose(mine, brute, rtol=1e-4)
+
+
+def test_rating_file_is_read_and_parsed(spark, scratch_dir):
+    from marquee.sources.files import read_landed_lines
+
+    path = f"{scratch_dir}/ratings.csv"
+    with open(path, "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,1,4.0,100\n1,2,3.5,101\nbroken\n")
+    parsed = rt.parse_rating_lines(read_landed_lines(spark, path))
+    got = sorted((r.user_id, r.movie_id, r.rating) for r in rt.accepted_ratings(parsed).collect())
+    assert got == [(1, 1, 4.0), (1, 2, 3.5)]
+    assert sorted(r.reason for r in rt.rating_rejects(parsed).collect()) == ["header", "too_few_fields"]
+    assert all(r.landed_at is not None for r in parsed.collect())
