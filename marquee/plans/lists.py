@@ -15,7 +15,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import cleaning as cl
 from marquee.session import fresh_path
 from marquee.sources.files import read_table
-from marquee.sources.sinks import store_table, write_quarantine, write_text_lines
+from marquee.sources.sinks import delimited_line, joined_list, store_table, write_quarantine, write_text_lines
 
 # The source tables of the raw lists and their id columns.
 GENRE_LINES = "genre_lines"
@@ -89,15 +89,14 @@ def _clean_and_store(parsed: DataFrame, id_col: str, out_dir: str, line) -> Data
 def clean_genre_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(line_id, title, genre) of accepted genre lines; text 'title:::genre' and a quarantine are stored."""
     out_dir = out_dir or fresh_path(spark, "clean_genre_list")
-    line = F.concat(F.col("title"), F.lit(":::"), F.col("genre"))
+    line = delimited_line(["title", "genre"], ":::")
     return _clean_and_store(parsed_genres(spark, data_dir), "line_id", out_dir, line)
 
 
 def _clean_people(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or fresh_path(spark, f"clean_{table}")
-    return _clean_and_store(
-        parsed_people(spark, data_dir, table), "record_id", out_dir, cl.credit_line("person", "titles")
-    )
+    line = delimited_line(["person", joined_list("titles")], ":::")
+    return _clean_and_store(parsed_people(spark, data_dir, table), "record_id", out_dir, line)
 
 
 def clean_actor_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +112,7 @@ def clean_actress_list(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clean_plot_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(record_id, title, plot) of accepted plot records; text 'title:::plot' and quarantine stored."""
     out_dir = out_dir or fresh_path(spark, "clean_plot_list")
-    line = F.concat(F.col("title"), F.lit(":::"), F.col("plot"))
+    line = delimited_line(["title", "plot"], ":::")
     return _clean_and_store(parsed_plots(spark, data_dir), "record_id", out_dir, line)
 
 

@@ -13,7 +13,7 @@ from marquee.operators import ratings as rt
 from marquee.operators import recommend as rec
 from marquee.session import ensure_checkpoint_dir, fresh_path
 from marquee.sources.files import read_table
-from marquee.sources.sinks import store_table, write_quarantine, write_text_lines
+from marquee.sources.sinks import delimited_line, store_table, write_quarantine, write_text_lines
 
 RATING_ROWS = "rating_rows"
 MOVIE_ROWS = "movie_rows"
@@ -62,7 +62,7 @@ def join_ratings_titles(spark: SparkSession, data_dir: str, out_dir: str | None
         rt.ratings_with_titles(ratings_table(spark, data_dir), movies_table(spark, data_dir)), f"{out_dir}/table"
     )
     write_text_lines(
-        joined.select(F.concat_ws(",", "title", F.col("user_id").cast("string"), F.col("rating").cast("string"))),
+        joined.select(delimited_line(["title", F.col("user_id").cast("string"), F.col("rating").cast("string")], ",")),
         f"{out_dir}/text",
     )
     return joined

@@ -14,13 +14,11 @@ def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -
     lines.write.mode(mode).text(path)
 
 
-def delimited_line(parts: list[Column | str], sep: str, list_sep: str = ";;") -> Column:
-    """One text line of ``parts`` joined by ``sep``; array parts are joined by ``list_sep`` first."""
-    cols = []
-    for p in parts:
-        c = F.col(p) if isinstance(p, str) else p
-        cols.append(c)
-    return F.concat_ws(sep, *cols)
+def delimited_line(parts: list[Column | str], sep: str) -> Column:
+    """One text line: ``parts`` joined by ``sep`` (wrap list columns in ``joined_list`` first).
+
+    No quoting is added, as the cleaned list outputs are read back by splitting on ``sep``."""
+    return F.concat_ws(sep, *[F.col(p) if isinstance(p, str) else p for p in parts])
 
 
 def joined_list(c: Column | str, list_sep: str = ";;") -> Column:
