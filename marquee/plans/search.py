@@ -39,6 +39,8 @@ class PlotIndex:
 
 
 _PARTS = ("plots", "tokens", "vocabulary", "tf", "idf", "postings")
+# Bumped whenever the stored layout or the text analysis changes, so older builds are not reused.
+INDEX_FORMAT = 1
 
 
 def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIndex:
@@ -69,11 +71,12 @@ def load_plot_index(spark: SparkSession, index_dir: str) -> PlotIndex:
 def plot_index(spark: SparkSession, data_dir: str) -> PlotIndex:
     """The stored plot index of a data folder, built on first use.
 
-    Indexes are kept under the shared folder, keyed by the plot table's location, size and
-    modification time, so every search job reuses one build until the plot records change.
+    Indexes are kept under the shared folder, keyed by the index format and the plot table's
+    location, size and modification time, so every search job reuses one build until the plot
+    records (or the analysis) change.
     """
     source = table_path(data_dir, PLOT_RECORDS)
-    key = hashlib.sha1(f"{source}|{input_version(spark, source)}".encode()).hexdigest()
+    key = hashlib.sha1(f"{INDEX_FORMAT}|{source}|{input_version(spark, source)}".encode()).hexdigest()
     home = f"{shared_root(spark)}/marquee/plot_index/{key}"
     done = completed_build(spark, home)
     if done is not None:
