@@ -6,9 +6,10 @@ repeated deliveries with a watermark on landed_at (copies carry the same landed_
 de-duplication state only spans the watermark delay), and hands each micro-batch to an
 idempotent sink. Restarting a job from its checkpoint neither loses nor repeats a line.
 
-Each ``run_*`` function starts the query, processes everything available (``availableNow``)
-and returns the maintained result read from storage; ``*_query`` functions return the running
-``StreamingQuery`` for continuous use.
+The ``*_query`` functions start a query and return the running ``StreamingQuery``: with
+``available_now`` it processes what has landed and stops, otherwise it keeps running on a
+30-second trigger. ``read_*`` functions fold the stored micro-batches into the maintained
+result, and the ``stream_*`` jobs do both for the landed table of a data folder.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ LANDED_SCHEMA = "line_id bigint, line string, landed_at timestamp"
 RATING_SCHEMA = (
     "line_id bigint, user_id int, movie_id int, rating double, rated_at timestamp, landed_at timestamp"
 )
-REJECT_SCHEMA = "line_id bigint, line string, reason string"
 COUNT_SCHEMA = "movie_id int, n bigint, total double"
 HOURLY_SCHEMA = "hour timestamp, user_id int, n bigint"
 LATEST_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, line_id bigint"
