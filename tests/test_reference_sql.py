@@ -45,22 +45,25 @@ def bag(rows):
     return Counter(tuple(canonical(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def small_dir(data_root):
-    return f"{data_root}/sf0.001"
+# The smallest scale, and a copy of the tables with repeated rows and repeated keys.
+FOLDERS = ["sf0.001", "odd"]
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = Path(data_root) / request.param
+    if not path.exists():
+        pytest.skip(f"{request.param} is not in TEST_DATA_DIR")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return str(path), con
 
 
 @pytest.mark.parametrize("sql_file", CASES, ids=[p.stem for p in CASES])
-def test_job_matches_reference_sql(spark, duck, small_dir, sql_file):
-    got = bag(tuple(r) for r in job(sql_file.stem)(spark, small_dir).collect())
+def test_job_matches_reference_sql(spark, folder, sql_file):
+    data_dir, duck = folder
+    got = bag(tuple(r) for r in job(sql_file.stem)(spark, data_dir).collect())
     want = bag(duck.execute(sql_file.read_text()).fetchall())
     assert got == want
