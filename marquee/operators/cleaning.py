@@ -165,3 +165,30 @@ def series_episode_counts(lines: DataFrame, text_col: str = "line") -> DataFrame
         .groupBy("series")
         .agg(F.countDistinct("line").alias("episodes"))
     )
+
+
+# The release year in a title line: four digits in the first bracket, optionally followed by a
+# roman-numeral remake marker ('(1999)', '(1999/II)'); '(????)' has no year.
+YEAR_PATTERN = r"\(([0-9]{4})(/[IVXLCDM]+)?\)"
+
+
+def title_release_years(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Per title key of the title list: the distinct release years its lines carry.
+
+    Remakes and series share a key, so one key can span decades. (title_key, years sorted,
+    first_year, last_year, lines = distinct lines with a year). Distinct (key, year) pairs are
+    reduced before the years of a key are gathered, so a key's list is bounded by the number
+    of distinct years.
+    """
+    line = F.col(text_col)
+    dated = lines.select(
+        title_key(line).alias("title_key"),
+        F.regexp_extract(line, YEAR_PATTERN, 1).alias("y"),
+        line.alias("line"),
+    ).where((F.col("title_key") != "") & (F.col("y") != ""))
+    return dated.groupBy("title_key").agg(
+        F.sort_array(F.collect_set(F.col("y").cast("int"))).alias("years"),
+        F.min(F.col("y").cast("int")).alias("first_year"),
+        F.max(F.col("y").cast("int")).alias("last_year"),
+        F.countDistinct("line").alias("lines"),
+    )

@@ -251,3 +251,8 @@ def read_cleaned_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 def series_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct episode lines per series key of the title list."""
     return cl.series_episode_counts(read_table(spark, data_dir, MOVIE_LINES))
+
+
+def title_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release years found under every title key of the title list."""
+    return cl.title_release_years(read_table(spark, data_dir, MOVIE_LINES))
