@@ -29,10 +29,10 @@ WORD_PATTERN = (
 )
 
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 
 #: Bytes of text whose new words are merged together.
-ENCODED_TOGETHER = 24_000_000
+ENCODED_TOGETHER = 8_000_000
 
 _END = -1  # stands between two words
 _GONE = -2  # the right half of a merged pair
