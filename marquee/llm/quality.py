@@ -1,8 +1,8 @@
 """Text quality scores from random-indexing word vectors and a small neural network.
 
 Each word bucket has a fixed random index vector; its word vector adds up the index vectors of its
-neighbours over the whole corpus. A document is the mean of its words' vectors. A two-layer network
-turns that into a probability, which a temperature fitted on rows kept out of training calibrates.
+neighbours over the whole corpus. A document is the mean of its words' vectors, plus the share of
+words that only repeat the one before. A two-layer network turns that into a probability, which a temperature fitted on rows kept out of training calibrates.
 """
 
 from __future__ import annotations
@@ -79,12 +79,14 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def document_vector(text: str | None, vectors: np.ndarray, buckets: _Buckets) -> np.ndarray:
-    """The mean of the words' vectors; zeros for a text without words."""
+    """The mean of the words' vectors and the share of repeated words; zeros for a text without words."""
     words = _word_buckets(text, buckets)
     if not len(words):
-        return np.zeros(vectors.shape[1])
+        return np.zeros(vectors.shape[1] + 1)
+    repeated = np.count_nonzero(words[1:] == words[:-1]) / len(words)
     held = np.bincount(words, minlength=len(vectors)) if len(words) > len(vectors) else None
-    return held @ vectors / len(words) if held is not None else vectors[words].mean(axis=0)
+    pooled = held @ vectors / len(words) if held is not None else vectors[words].mean(axis=0)
+    return np.append(pooled, repeated)
 
 
 @dataclass
@@ -114,7 +116,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 600) -> Network:
-    """Fit on four fifths of the rows (Adam, both labels weighing the same), the temperature on the rest.
+    """Fit on four fifths of the rows (Adam on the log loss), the temperature on the rest.
 
     With one label only, or no rows, every score is that label's share (0.5 without rows).
     """
@@ -122,19 +124,18 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 600) -> Network:
     if len(set(y.tolist())) < 2:
         share = float(np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99))
         outer = np.r_[np.zeros(HIDDEN), np.log(share / (1 - share))]
-        width = x.shape[1] if x.ndim == 2 and x.size else SIZE
+        width = x.shape[1] if x.ndim == 2 and x.size else SIZE + 1
         return Network(np.zeros(width), np.ones(width), np.zeros((width + 1, HIDDEN)), outer)
     kept_out = np.arange(len(y)) % 5 == 4
     if len(set(y[~kept_out].tolist())) < 2:
         kept_out[:] = False
     net = Network(x.mean(0), x.std(0) + 1e-6, random.normal(0, 0.2, (x.shape[1] + 1, HIDDEN)), random.normal(0, 0.2, HIDDEN + 1))
     inputs, labels = x[~kept_out], y[~kept_out]
-    weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(labels)
     first, second = [np.zeros_like(net.inner), np.zeros_like(net.outer)], [np.zeros_like(net.inner), np.zeros_like(net.outer)]
     scaled = _with_one((inputs - net.mean) / net.spread)
     for step in range(1, steps + 1):
         hidden, logits = net.logits(inputs)
-        error = weight * (_sigmoid(logits) - labels)
+        error = (_sigmoid(logits) - labels) / len(labels)
         back = np.outer(error, net.outer[:-1]) * (1 - hidden**2)
         slopes = [scaled.T @ back + 1e-4 * net.inner, _with_one(hidden).T @ error + 1e-4 * net.outer]
         for k, (value, slope) in enumerate(zip((net.inner, net.outer), slopes)):
