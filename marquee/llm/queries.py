@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fingerprints, licenses, packing, quality, repeats, secrets
+from marquee.llm import bpe, fingerprints, licenses, near_duplicates, packing, quality, repeats, secrets
 from marquee.llm.batches import documents
 
 #: Documents that score at least this count as good.
@@ -105,3 +105,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     scored = quality.score(docs, *quality.train(docs, quality_labels(spark, data_dir)))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document under links of three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_classes(documents(spark, data_dir))
