@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -51,5 +52,11 @@ def by_text_size(batches: Iterator[pa.RecordBatch], column: str = "text", chars:
             yield batch.slice(first)
 
 
+def segments(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given stretches of ``pool``, one after the other."""
+    begin = np.cumsum(sizes) - sizes
+    return pool[np.repeat(starts - begin, sizes) + np.arange(sizes.sum())]
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

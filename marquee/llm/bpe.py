@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from marquee.llm.batches import by_text_size, with_columns, with_fields
+from marquee.llm.batches import by_text_size, segments, with_columns, with_fields
 
 #: How byte-level BPE cuts a text into words before merging.
 WORD_PATTERN = (
@@ -151,12 +151,7 @@ class BytePairCoder:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.ids = np.concatenate([self.ids, ids])
-        out = []
-        for words in split:
-            sizes = self.sizes[words]
-            begin = np.cumsum(sizes) - sizes
-            out.append(self.ids[np.repeat(self.starts[words] - begin, sizes) + np.arange(sizes.sum())])
-        return out
+        return [segments(self.ids, self.starts[words], self.sizes[words]) for words in split]
 
     def forget(self) -> None:
         """Start with no remembered words."""

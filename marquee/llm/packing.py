@@ -7,10 +7,13 @@ than its share, and the number of rounds grows with the logarithm of the number
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text_size, stored
+from marquee.llm.batches import by_text_size, segments, stored
 
 #: How many partitions of one round meet in one partition of the next.
 FAN_IN = 8
@@ -28,14 +31,18 @@ TASK_ITEMS = 100_000
 #: A sequence with fewer free places than this is final at once.
 NEARLY_FULL = 4
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _BINS = f"sequence_id long, used int, full boolean, pieces array<struct<{PIECES.replace(' ', ':').replace(',:', ',')}>>"
 
 
 class WordCoder:
-    """Token ids of whole texts from a `tokenizers` file whose words never span ASCII white space."""
+    """Token ids of whole texts from a `tokenizers` file whose words never span ASCII white space.
+
+    A word that the worker has met is looked up. New ones of letters alone go to the tokenizer as one
+    text, in which the vocabulary's word ends show where each stops; the rest go one by one.
+    """
 
     def __init__(self, vocabulary_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,19 +51,63 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known, split = self.known, [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            coded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        suffix = json.loads(vocabulary_json)["model"]["end_of_word_suffix"]
+        vocab = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocab.values()) + 1, bool)
+        self.word_end[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no remembered words."""
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__  # each new word gets the next number
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if words:
+            (coded,) = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4")
+            ends = np.flatnonzero(self.word_end[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        return self._one_by_one(words)
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Code new words: letters and the stops after them apart, as both recur in other words."""
+        letters: dict[str, int] = {}
+        others: dict[str, int] = {"": 0}
+        parts = []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            core = text.rstrip(".,")
+            if core.isalpha() and core.lower().isalpha():  # else a mark at the end would join the stops
+                core = core.lower() if core.isascii() else core
+                stops = text[len(core) :]
+                parts.append((letters.setdefault(core, len(letters)), others.setdefault(stops, len(others))))
+            else:
+                parts.append((-1, others.setdefault(text, len(others))))
+        (ids, sizes), (more_ids, more_sizes) = self._letters(list(letters)), self._one_by_one(list(others))
+        pool = np.concatenate([ids, more_ids])
+        starts = np.r_[np.cumsum(sizes) - sizes, len(ids) + np.cumsum(more_sizes) - more_sizes, 0]
+        sizes = np.r_[sizes, more_sizes, 0]
+        pairs = np.array(parts) + [0, len(letters)]  # -1 is the empty stretch at the end
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.r_[0, np.cumsum(sizes[pairs].sum(1))[:-1]]])
+        self.sizes = np.concatenate([self.sizes, sizes[pairs].sum(1)])
+        self.ids = np.concatenate([self.ids, segments(pool, starts[pairs].ravel(), sizes[pairs].ravel())])
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Unsigned 32-bit ids of each text."""
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.forget()
+        numbers, had = self.numbers, len(self.numbers)
+        split = [np.fromiter(map(numbers.__getitem__, t.split()), np.int32) for t in texts]
+        if len(numbers) > had:
+            self._learn(list(islice(numbers, had, None)))
+        return [segments(self.ids, self.starts[words], self.sizes[words]) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +128,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length:
             texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), coder.encode(texts)):
-                ids += end
+                ids = ids.tobytes() + end
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
