@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fingerprints, licenses, near_duplicates, packing, quality, repeats, secrets
+from marquee.llm import bpe, fingerprints, licenses, near_duplicates, neighbours, packing, quality, repeats, secrets
 from marquee.llm.batches import documents
 
 #: Documents that score at least this count as good.
@@ -110,3 +110,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document under links of three quarters of their five-word shingles."""
     return near_duplicates.near_duplicate_classes(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth vector."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, 10)
