@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.session import fresh_path
@@ -24,6 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Ids that are sent to all tasks at most (some tens of MB); more are joined by a shuffle.
+SENT_IDS = 1_000_000
+
+
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, to be broadcast in a join if they are few; reads them once to count."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def with_fields(schema: StructType, more: StructType) -> StructType:
     """``schema`` plus the fields of ``more``, which replace fields of the same name (in any case)."""
     new = {f.name.lower() for f in more}
@@ -39,9 +49,10 @@ def with_columns(batch: pa.RecordBatch, more: dict[str, pa.Array]) -> pa.RecordB
 
 
 def by_text_size(batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``chars`` bytes of text (one row at least)."""
+    """Cut record batches so that each holds about ``chars`` bytes of text, or places of arrays (one row at least)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
         first = total = 0
         for i, size in enumerate(sizes):
             if total and total + size > chars:

@@ -29,10 +29,10 @@ WORD_PATTERN = (
 )
 
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 #: Bytes of text whose new words are merged together.
-ENCODED_TOGETHER = 8_000_000
+ENCODED_TOGETHER = 4_000_000
 
 _END = -1  # stands between two words
 _GONE = -2  # the right half of a merged pair
@@ -201,7 +201,7 @@ def decode(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in batches:
+        for batch in by_text_size(batches, "token_ids", 1_000_000):
             texts = [coder.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch["token_ids"]]
             yield with_columns(batch, {"decoded": pa.array(texts, pa.string())})
 

@@ -19,14 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text_size, stored
+from marquee.llm.batches import by_text_size, sent_if_few, stored
 from marquee.operators.components import connected_components
 
 SHINGLE = 5
 #: Documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Ids of documents that are sent to all tasks at most; more are joined by a shuffle.
-SENT_IDS = 1_000_000
 #: Documents and shingles that meet in one task when pairs of a group are counted.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1_000_000
 #: Shingles per fragment when the pairs of two blocks are counted.
@@ -222,9 +220,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     counted = stored(shared_shingles(docs), "shared-shingles")
     own = counted.select("doc_id", "n_shingles")
     partnered = counted.where(f"n_shingles > 0 and 100 * shared >= {PERCENT} * n_shingles").select("doc_id").distinct()
-    if partnered.count() <= SENT_IDS:
-        partnered = F.broadcast(partnered)
-    sets = stored(_sets(docs.join(partnered, "doc_id", "left_semi")), "shingle-sets")
+    sets = stored(_sets(docs.join(sent_if_few(partnered), "doc_id", "left_semi")), "shingle-sets")
     equal = stored(sets.groupBy("whole").agg(F.min("doc_id").alias("first")), "equal-sets")
     distinct = sets.join(equal.select("first").distinct(), F.col("doc_id") == F.col("first"), "left_semi")
     links = _count_groups(distinct, connected_components(_rare_links(distinct)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import stored
 
 #: Neighbours kept per node, and nodes that a search keeps in view.
-DEGREE, WIDTH = 20, 40
+DEGREE, WIDTH = 20, 160
 #: Sets of random planes for the first lists, and nodes that a cell has on average.
 TABLES, CELL = 4, 200
 #: Nodes around one neighbour that are compared at a time; more are dealt out at random.
@@ -140,8 +140,9 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int =
     place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "node"))
     start = queries.join(nodes, F.col("start") == F.col("node"))
     view = stored(start.select("query", "node", _distance("target", "vector").alias("distance"), F.lit(False).alias("seen")), "search")
+    ways = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near")))
     while not view.where("not seen").isEmpty():
-        ahead = view.where("not seen").join(graph.select("node", "near"), "node").select("query", F.col("near").alias("node")).distinct()
+        ahead = view.where("not seen").join(ways, "node").select("query", F.col("near").alias("node")).distinct()
         new = ahead.join(view, ["query", "node"], "left_anti").join(nodes, "node").join(targets, "query")
         new = new.select("query", "node", _distance("target", "vector").alias("distance"), F.lit(False).alias("seen"))
         both = view.withColumn("seen", F.lit(True)).unionByName(new)

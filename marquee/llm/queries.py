@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fingerprints, licenses, near_duplicates, neighbours, packing, quality, repeats, secrets
+from marquee.llm import bpe, fingerprints, licenses, near_duplicates, neighbours, packing, pages, quality, repeats, secrets
 from marquee.llm.batches import documents
 
 #: Documents that score at least this count as good.
@@ -116,3 +116,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours found for every hundredth vector."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = pages.extract(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
