@@ -26,7 +26,7 @@ NAMES, WORDS, CELLS = 160, 12, 16
 #: Generated pages and passes over them in training.
 LAYOUTS, PASSES = 900, 8
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^>]*\Z", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements without an end tag; elements whose content is no text of the page; elements inside a line.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -173,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     rows = _with_vectors(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id"), vectors).collect()
     rows.sort(key=lambda r: (r.vector, r.label))  # the same order however the tasks ended
     np.random.default_rng(3).shuffle(rows)
-    x = np.array([r.vector for r in rows]).reshape(len(rows), -1)
+    x = np.array([r.vector for r in rows]).reshape(len(rows), SIZE + 1)
     return vectors, fit_network(x, np.array([r.label for r in rows], float))
 
 
