@@ -27,7 +27,7 @@ def cut(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove characters U+0000-U+0020 from both ends (``F.trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), rf"^{_BLANKS}+|{_BLANKS}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{_BLANKS}+|{_BLANKS}+\z", "")
 
 
 def unquote(c: Column | str) -> Column:

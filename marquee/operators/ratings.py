@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import cut, field, split_literal, strip_blanks, unquote
-from marquee.operators.skew import salted_join
 
 HEADER = "header"
 BLANK = "blank"
@@ -19,9 +18,9 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
 BAD_RATING = "bad_rating"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 # A finite decimal number, optionally with an exponent, with blanks (U+0000-U+0020) around it.
-_NUMBER_TEXT = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+_NUMBER_TEXT = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 # Epoch seconds beyond year 9999 are not timestamps.
 _MAX_EPOCH_SECONDS = 253402300799
 
@@ -45,6 +44,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     movie_id = int32_field(field(fields, 2))
     rating_text = field(fields, 3)
     rating = F.when(rating_text.rlike(_NUMBER_TEXT), strip_blanks(rating_text).try_cast("double"))
+    rating = F.when(F.abs(rating) < float("inf"), rating)  # '1e999' is a number, but too large for one
     epoch_text = field(fields, 4)
     epoch = F.when((F.size(fields) == 4) & epoch_text.rlike(_INT_TEXT), epoch_text.try_cast("long"))
     rated_at = F.when(F.abs(epoch) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(epoch))
@@ -139,13 +139,10 @@ def clean_rated_title(c: Column | str) -> Column:
     return unquote(strip_blanks(cut(c)))
 
 
-def ratings_with_titles(ratings: DataFrame, movies: DataFrame, **salt) -> DataFrame:
-    """Ratings joined to every movie line of their id (inner), with the cleaned title.
-
-    Popular movies take a large share of all ratings, so the join is salted on movie_id.
-    """
+def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings joined to every movie line of their id (inner), with the cleaned title."""
     m = movies.select("movie_id", clean_rated_title("title").alias("title"))
-    return salted_join(ratings.select("line_id", "movie_id", "user_id", "rating"), m, ["movie_id"], **salt).select(
+    return ratings.select("line_id", "movie_id", "user_id", "rating").join(m, "movie_id").select(
         "line_id", "title", "user_id", "rating"
     )
 

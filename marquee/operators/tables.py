@@ -1,17 +1,21 @@
 """Stored tables that are merged into rather than overwritten.
 
-A merged table lives in a folder of numbered versions (``v000001``, ``v000002``...). A merge
-reads the newest version, combines it with the new rows by the table's rule, and writes the
-result as the next version; readers always take the newest complete version. Writing a new
-version instead of rewriting in place means a failed merge leaves the previous version intact.
+A merged table is dealt into buckets by its first key. A merge writes the buckets that the new rows
+touch to a folder of its own, and then publishes a short list that names the folder of each bucket.
+Readers follow the newest list. A merge that fails before it publishes leaves only a folder that no
+list names, so the table stays as it was and the next merge goes ahead.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = "v{:06d}"
+#: Buckets of a merged table; a merge rewrites those that its rows fall into.
+BUCKETS = 64
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -20,25 +24,31 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions of a merged table, oldest first."""
-    fs, hpath = _fs_and_path(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+def _published(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest list (0 without any) and the folder of each bucket, relative to the table."""
+    fs, hpath = _fs_and_path(spark, f"{table_dir}/lists")
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    numbers = [int(n) for n in names if n.isdigit()]
+    if not numbers:
+        return 0, {}
+    rows = spark.read.text(f"{table_dir}/lists/{max(numbers):08d}", wholetext=True).collect()
+    return max(numbers), json.loads(rows[0]["value"])
+
+
+def _publish(spark: SparkSession, table_dir: str, number: int, folders: dict[str, str]) -> None:
+    """Write the list under another name first, so that it appears whole or not at all."""
+    fs, draft = _fs_and_path(spark, f"{table_dir}/lists/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(folders).encode()))
+    out.close()
+    if not fs.rename(draft, _fs_and_path(spark, f"{table_dir}/lists/{number:08d}")[1]):
+        raise RuntimeError(f"another merge has published version {number} of {table_dir}")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    vs = versions(spark, table_dir)
-    if not vs:
-        return None
-    return spark.read.parquet(f"{table_dir}/{_VERSION.format(vs[-1])}")
+    """The table as the last complete merge left it; None before the first."""
+    _, folders = _published(spark, table_dir)
+    return spark.read.parquet(*(f"{table_dir}/{f}" for f in folders.values())) if folders else None
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -56,10 +66,18 @@ def merge_latest(
     order: tuple[str, ...] = ("rated_at", "line_id"),
 ) -> DataFrame:
     """Merge ``new_rows`` into the stored table: per key the row with the largest ``order`` wins."""
+    new_rows = new_rows.persist()
+    bucket = F.pmod(F.hash(keys[0]), F.lit(BUCKETS))
+    touched = [str(r["bucket"]) for r in new_rows.select(bucket.alias("bucket")).distinct().collect()]
+    number, folders = _published(spark, table_dir)
+    if touched:
+        rows = new_rows
+        if old := [f"{table_dir}/{folders[b]}" for b in touched if b in folders]:
+            rows = spark.read.parquet(*old).unionByName(new_rows)
+        merged = latest_per_key(rows, list(keys), list(order)).select(*new_rows.columns, bucket.alias("bucket"))
+        data = f"data/{uuid.uuid4().hex}"
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table_dir}/{data}")
+        _publish(spark, table_dir, number + 1, folders | {b: f"{data}/bucket={b}" for b in touched})
+    new_rows.unpersist()
     current = read_current(spark, table_dir)
-    combined = new_rows if current is None else current.unionByName(new_rows)
-    merged = latest_per_key(combined, list(keys), list(order)).select(*new_rows.columns)
-    vs = versions(spark, table_dir)
-    target = f"{table_dir}/{_VERSION.format((vs[-1] if vs else 0) + 1)}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    return new_rows.limit(0) if current is None else current.select(*new_rows.columns)

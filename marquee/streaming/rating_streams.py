@@ -1,10 +1,11 @@
 """Structured Streaming jobs over landed rating lines.
 
 Landed lines (line_id, line, landed_at) arrive roughly in landed_at order; a line may be
-delivered twice as an identical row. Every job parses lines with the batch parser, drops
-repeated deliveries with a watermark on landed_at (copies carry the same landed_at, so the
-de-duplication state only spans the watermark delay), and hands each micro-batch to an
-idempotent sink. Restarting a job from its checkpoint neither loses nor repeats a line.
+delivered twice as an identical row, in the same micro-batch or much later. Every job parses lines
+with the batch parser and keeps the ids it has taken in by the day they landed. A line counts only if
+no other micro-batch has stored its id under its day; copies carry the same day, so only the days of
+the new lines are looked up, and no line is ever too late. Restarting a job from its checkpoint
+neither loses nor repeats a line.
 
 The ``*_query`` functions start a query and return the running ``StreamingQuery``: with
 ``available_now`` it processes what has landed and stops, otherwise it keeps running on a
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import ratings as rt
-from marquee.operators.tables import latest_per_key
+from marquee.operators.tables import merge_latest, read_current
 from marquee.session import fresh_path
 from marquee.streaming.sinks import read_batches, source_glob, write_batch
 
@@ -30,10 +31,11 @@ RATING_SCHEMA = (
 COUNT_SCHEMA = "movie_id int, n bigint, total double"
 HOURLY_SCHEMA = "hour timestamp, user_id int, n bigint"
 LATEST_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, line_id bigint"
-LATEST_SCHEMA_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "line_id"]
+TAKEN_SCHEMA = (
+    "line_id bigint, user_id int, movie_id int, rating double, rated_at timestamp, landed_at timestamp, "
+    "line string, reason string, batch bigint, landed_day int"
+)
 
-# How far behind the newest landed line a repeated delivery may still arrive.
-DEDUP_DELAY = "1 day"
 # A rating is late when it lands more than this long after it was made.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -46,15 +48,30 @@ def landed_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def unique_parsed(lines: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Parsed lines, each line_id once; state is kept only for ``dedup_delay`` of landed_at."""
-    return rt.parse_rating_lines(
-        lines.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["line_id"])
-    )
+def take_new_lines(batch: DataFrame, taken_dir: str, batch_id: int) -> DataFrame:
+    """Store and return the parsed lines of a micro-batch that no other micro-batch has taken in.
+
+    The lines lie under ``taken_dir`` by micro-batch and landing day. A replayed micro-batch replaces
+    what it stored before.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.floor(F.unix_micros("landed_at") / 86_400_000_000), F.lit(-1)).cast("int")
+    lines = rt.parse_rating_lines(batch.dropDuplicates(["line_id"])).withColumn("landed_day", day).persist()
+    days = [r["landed_day"] for r in lines.select("landed_day").distinct().collect()]
+    taken = read_batches(spark, taken_dir, TAKEN_SCHEMA, keep_batch=True)
+    taken = taken.where((F.col("batch") != batch_id) & F.col("landed_day").isin(days)).select("line_id", "landed_day")
+    write_batch(lines.join(taken, ["line_id", "landed_day"], "left_anti"), taken_dir, batch_id, "landed_day")
+    lines.unpersist()
+    return read_batches(spark, taken_dir, TAKEN_SCHEMA, keep_batch=True).where(F.col("batch") == batch_id).drop("batch", "landed_day")
 
 
-def _start(df: DataFrame, sink, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+def _start(lines: DataFrame, sink, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Run ``sink(new_lines, batch_id)`` on each micro-batch; the ids taken in lie beside the checkpoint."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        sink(take_new_lines(batch, f"{checkpoint_dir.rstrip('/')}_lines", batch_id), batch_id)
+
+    writer = lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -69,12 +86,10 @@ def ingest_query(
     """Append accepted ratings to ``table_dir`` and rejected lines to ``quarantine_dir``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(batch.where(F.col("reason").isNull()).select(*rt.RATING_COLUMNS), table_dir, batch_id)
         write_batch(batch.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"), quarantine_dir, batch_id)
-        batch.unpersist()
 
-    return _start(unique_parsed(landed_lines(spark, source, max_files_per_trigger)), sink, checkpoint_dir, available_now)
+    return _start(landed_lines(spark, source, max_files_per_trigger), sink, checkpoint_dir, available_now)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -96,7 +111,7 @@ def title_counts_query(
         )
         write_batch(deltas, table_dir, batch_id)
 
-    return _start(unique_parsed(landed_lines(spark, source, max_files_per_trigger)), sink, checkpoint_dir, available_now)
+    return _start(landed_lines(spark, source, max_files_per_trigger), sink, checkpoint_dir, available_now)
 
 
 def read_title_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -127,7 +142,7 @@ def hourly_activity_query(
         write_batch(on_time, table_dir, batch_id)
         timed.unpersist()
 
-    return _start(unique_parsed(landed_lines(spark, source, max_files_per_trigger)), sink, checkpoint_dir, available_now)
+    return _start(landed_lines(spark, source, max_files_per_trigger), sink, checkpoint_dir, available_now)
 
 
 def read_hourly_activity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -143,24 +158,22 @@ def latest_ratings_query(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Store each micro-batch's latest rating per (user_id, movie_id).
+    """Merge each micro-batch into the stored table of current ratings per (user_id, movie_id).
 
-    The per-key winner is order-independent (latest rated_at, then larger line_id), so
-    folding the stored batches gives the same table whatever order the lines arrived in.
+    The per-key winner is order-independent (latest rated_at, then larger line_id), so the table
+    is the same whatever order the lines arrived in, and merging a micro-batch twice does no harm.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ratings = batch.where(F.col("reason").isNull()).select(*rt.RATING_COLUMNS)
-        write_batch(rt.latest_ratings(ratings), table_dir, batch_id)
+        merge_latest(spark, rt.latest_ratings(ratings), table_dir)
 
-    return _start(unique_parsed(landed_lines(spark, source, max_files_per_trigger)), sink, checkpoint_dir, available_now)
+    return _start(landed_lines(spark, source, max_files_per_trigger), sink, checkpoint_dir, available_now)
 
 
 def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    rows = read_batches(spark, table_dir, LATEST_SCHEMA)
-    return latest_per_key(rows, ["user_id", "movie_id"], ["rated_at", "line_id"]).select(
-        "user_id", "movie_id", "rating", "rated_at", "line_id"
-    )
+    current = read_current(spark, table_dir)
+    return spark.createDataFrame([], LATEST_SCHEMA) if current is None else current
 
 
 # --- jobs over a data folder ---------------------------------------------------------------

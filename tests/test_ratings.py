@@ -99,6 +99,28 @@ def test_latest_rating_wins_and_merge_is_idempotent(spark, scratch_dir):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
 
 
+def test_merge_goes_ahead_after_a_failed_one(spark, scratch_dir):
+    table, schema = f"{scratch_dir}/current", "user_id int, movie_id int, rating double, rated_at int, line_id long"
+    merge_latest(spark, spark.createDataFrame([(u, 1, 3.0, 10, u) for u in range(200)], schema), table)
+
+    def failing(batches):
+        for batch in batches:
+            yield batch
+            raise RuntimeError("made to fail")
+
+    broken = spark.createDataFrame([(1, 1, 9.0, 99, 5)], schema).mapInArrow(failing, schema)
+    with pytest.raises(Exception, match="made to fail"):
+        merge_latest(spark, broken, table)
+    rows = merge_latest(spark, spark.createDataFrame([(7, 1, 5.0, 11, 900), (7, 2, 1.0, 1, 901), (8, 1, 1.0, 9, 902)], schema), table).collect()
+    assert {(r.user_id, r.movie_id): r.rating for r in rows} == {(u, 1): 3.0 for u in range(200)} | {(7, 1): 5.0, (7, 2): 1.0}
+    assert len(rows) == 201
+
+
+def test_lines_that_only_look_like_ratings(spark):
+    rows = parsed(spark, ["1,1,1e999,100", "1,2\n,3.0,100", "1,1,-1e999,5", "1,1,3.5,100\n"]).orderBy("line_id").collect()
+    assert [r.reason for r in rows] == ["bad_rating", "bad_id", "bad_rating", None] and rows[3].rated_at is None
+
+
 def test_utc_month_is_independent_of_session_zone(spark):
     ts = spark.createDataFrame([(dt.datetime(2021, 3, 31, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -57,7 +57,7 @@ def test_running_counts_and_latest_match_batch(spark, scratch_dir):
     counts = {r.movie_id: (r.ratings, r.mean_rating) for r in rs.read_title_counts(spark, f"{out}/c").collect()}
     assert counts == {1: (4, 3.0), 2: (1, 3.0)}
     latest = sorted(map(tuple, rs.read_latest_ratings(spark, f"{out}/l").collect()))
-    assert latest == sorted(map(tuple, rt.latest_ratings(ratings).select(*rs.LATEST_SCHEMA_COLUMNS).collect()))
+    assert latest == sorted(map(tuple, rt.latest_ratings(ratings).select("user_id", "movie_id", "rating", "rated_at", "line_id").collect()))
     late = [r.line_id for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [6]
     hourly = sorted((r.hour.astimezone(dt.timezone.utc), r.ratings, r.users) for r in rs.read_hourly_activity(spark, f"{out}/h").collect())
@@ -73,3 +73,25 @@ def test_search_phrases_count_each_search_once(spark, scratch_dir):
     ss.phrase_counts_query(spark, src, f"{out}/p", f"{out}/cp", max_files_per_trigger=1).awaitTermination()
     got = sorted((r.day.astimezone(dt.timezone.utc).day, r.phrase, r.searches) for r in ss.read_phrase_counts(spark, f"{out}/p").collect())
     assert got == [(2, "war stars", 2), (30, "hope", 1)]
+
+
+def test_lines_landing_days_out_of_order_are_kept(spark, scratch_dir):
+    """One file per micro-batch, days apart and out of order, with copies across files and a restart."""
+    src, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    day = 24 * 60
+    batches = [[(0, "1,1,4.0,100", 5 * day)], [(1, "1,2,3.0,100", 3 * day), (0, "1,1,4.0,100", 5 * day)], [(2, "1,1,2.0,200", 0)], [(3, "2,1,1.0,50", 6 * day), (2, "1,1,2.0,200", 0), (3, "2,1,1.0,50", 6 * day)]]
+    for stop in (2, 4):
+        for i in range(stop - 2, stop):
+            rows = [(lid, line, T0 + dt.timedelta(minutes=m)) for lid, line, m in batches[i]]
+            spark.createDataFrame(rows, rs.LANDED_SCHEMA).coalesce(1).write.parquet(f"{src}/part={i:03d}")
+        rs.ingest_query(spark, src, f"{out}/t", f"{out}/q", f"{out}/cp", max_files_per_trigger=1).awaitTermination()
+        rs.latest_ratings_query(spark, src, f"{out}/l", f"{out}/cp2", max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.line_id for r in rs.read_ingested(spark, f"{out}/t").collect()) == [0, 1, 2, 3]
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in rs.read_latest_ratings(spark, f"{out}/l").collect()) == [(1, 1, 2.0), (1, 2, 3.0), (2, 1, 1.0)]
+
+
+def test_a_replayed_micro_batch_counts_once(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, "1,1,4.0,100", T0), (2, "2,1,4.0,100", T0)], rs.LANDED_SCHEMA)
+    for batch_id, rows in ((0, lines), (0, lines), (1, lines)):
+        left = rs.take_new_lines(rows, f"{scratch_dir}/lines", batch_id).count()
+        assert left == (2 if batch_id == 0 else 0)
