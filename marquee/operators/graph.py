@@ -5,16 +5,19 @@ performers of a title (a long series credits thousands), the graph is kept bipar
 performer -- title -- performer. Components and hop counts over performers are read off the
 bipartite graph, where one performer-to-performer hop is two edges.
 
-Both algorithms iterate joins and aggregates until nothing changes; each round's state is
-checkpointed into the shared checkpoint folder, so the lineage stays short and a lost
+Both algorithms iterate joins and aggregates until nothing changes. The edges and each round's state
+are stored in the shared checkpoint folder, so no round reads the cast lists again and a lost
 executor only costs the current round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.session import ensure_checkpoint_dir
 
 
@@ -23,40 +26,27 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def costar_groups(edges: DataFrame) -> DataFrame:
     """(list, person, component) for a bipartite ``edges`` table (list, person, title).
 
-    component = the smallest (person, list) of the performer's component. Labels flow
-    performer -> title -> performer by min until a round changes no label.
+    component = the person of the smallest (person, list) of the performer's component. Nodes are
+    texts, in which performers sort before titles and by person first.
     """
-    e = edges.select("list", "person", "title").distinct()
-    labels = _cut_lineage(
-        e.select("list", "person").distinct().select("list", "person", F.struct("person", "list").alias("label"))
+    performer = F.concat(F.lit("p"), "person", F.lit("\0"), "list")
+    found = connected_components(edges.select(performer.alias("a"), F.concat(F.lit("t"), "title").alias("b")))
+    person = lambda node: F.substring_index(F.substring(node, 2, 1 << 30), "\0", 1)
+    return found.where(F.col("node").startswith("p")).select(
+        F.substring_index("node", "\0", -1).alias("list"), person(F.col("node")).alias("person"), person(F.col("component")).alias("component")
     )
-    for _ in range(max_rounds):
-        title_labels = e.join(labels, ["list", "person"]).groupBy("title").agg(F.min("label").alias("label"))
-        offered = e.join(title_labels, "title").groupBy("list", "person").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, ["list", "person"], "left").select(
-            "list",
-            "person",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = _cut_lineage(updated)
-        if updated.where(F.col("changed")).isEmpty():
-            labels = updated
-            break
-        labels = updated.drop("changed")
-    return labels.select("list", "person", F.col("label.person").alias("component"))
 
 
-def hop_distances(edges: DataFrame, source_list: str, source_person: str, max_rounds: int = 1000) -> DataFrame:
+def hop_distances(edges: DataFrame, source_list: str, source_person: str) -> DataFrame:
     """(list, person, hops): fewest shared-title hops from the source performer.
 
     Breadth-first search: each round moves the frontier to the unvisited titles of its
     performers and then to their unvisited performers. Unreachable performers give no row.
     """
-    e = edges.select("list", "person", "title").distinct()
+    e = _cut_lineage(edges.select("list", "person", "title").distinct())
     spark = edges.sparkSession
     visited = _cut_lineage(
         e.where((F.col("list") == source_list) & (F.col("person") == source_person))
@@ -66,7 +56,7 @@ def hop_distances(edges: DataFrame, source_list: str, source_person: str, max_ro
     )
     frontier = visited
     seen_titles = spark.createDataFrame([], "title string")
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         titles = (
             e.join(frontier.select("list", "person"), ["list", "person"], "left_semi")
             .select("title")

@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import deque
 
+from marquee.operators.components import connected_components
 from marquee.operators import graph, similarity, topics
 
 EDGES = [
@@ -39,7 +40,7 @@ def brute_components():
 
 def test_components_match_union_find(spark):
     edges = spark.createDataFrame(EDGES, "list string, person string, title string")
-    got = {(r.list, r.person): r.component for r in graph.connected_components(edges).collect()}
+    got = {(r.list, r.person): r.component for r in graph.costar_groups(edges).collect()}
     assert got == brute_components()
 
 
@@ -68,7 +69,7 @@ def test_duplicate_groups(spark):
         [(1, "A", "same text"), (2, "B", "same text"), (3, "C", "other"), (4, "D", "same text")],
         "record_id long, title string, plot string",
     )
-    got = sorted(map(tuple, similarity.duplicate_groups(plots, min_rows=1, salts=4).collect()))
+    got = sorted(map(tuple, similarity.duplicate_groups(plots).collect()))
     assert got == [(1, "A", 1, 3), (2, "B", 1, 3), (4, "D", 1, 3)]
 
 
@@ -106,3 +107,10 @@ def test_topic_clusters_follow_the_laws(spark):
     assert len({first[i] for i in range(0, 40, 2)}) == 1 and len({first[i] for i in range(1, 40, 2)}) == 1
     again = {r.record_id: r.cluster for r in topics.dominant_topics(topics.fit_topics(vectors, k=2, seed=3, max_iter=30), vectors).collect()}
     assert again == first
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = random.Random(1).sample(range(2000), 2000)
+    edges = spark.createDataFrame([*zip(order, order[1:]), (9000, 9001), (9001, 9000), (9500, 9500)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == dict.fromkeys(range(2000), 0) | {9000: 9000, 9001: 9000}
