@@ -152,17 +152,12 @@ def first_names(records: DataFrame, n: int = 13) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("name")).alias("rank"), "name")
 
 
-# A title whose couple rows (actors x actresses x genres) exceed this is spread over many tasks.
-HOT_TITLE_ROWS = 100_000
-
-
-def movie_couples(genres: DataFrame, actors: DataFrame, actresses: DataFrame, hot_rows: int = HOT_TITLE_ROWS, **salt) -> DataFrame:
+def movie_couples(genres: DataFrame, actors: DataFrame, actresses: DataFrame) -> DataFrame:
     """Every distinct (title, actor, actress, genre) of the catalog.
 
     The result is the product of the three lists per title, so a title with thousands of
     credits would put millions of rows in one task. Per-title list sizes (three small
-    aggregates) give the titles whose product is large; the joins spread exactly those titles
-    over many tasks.
+    aggregates) tell the joins over how many tasks to spread each title.
     """
     a = actors.select("title", F.col("person").alias("actor")).distinct()
     b = actresses.select("title", F.col("person").alias("actress")).distinct()
@@ -172,12 +167,10 @@ def movie_couples(genres: DataFrame, actors: DataFrame, actresses: DataFrame, ho
         .join(b.groupBy("title").agg(F.count("*").alias("nb")), "title")
         .join(g.groupBy("title").agg(F.count("*").alias("ng")), "title")
     )
-    hot_pairs = sizes.where(F.col("na") * F.col("nb") >= hot_rows).orderBy(F.desc(F.col("na") * F.col("nb"))).select("title")
-    hot_rows_ = sizes.where(F.col("na") * F.col("nb") * F.col("ng") >= hot_rows).orderBy(
-        F.desc(F.col("na") * F.col("nb") * F.col("ng"))
-    ).select("title")
-    couples = salted_join(a, b, ["title"], hot=hot_pairs, **salt)
-    return salted_join(couples, g, ["title"], hot=hot_rows_, **salt).select("title", "actor", "actress", "genre")
+    pairs = sizes.select("title", (F.col("na") * F.col("nb")).alias("matches"))
+    rows = sizes.select("title", (F.col("na") * F.col("nb") * F.col("ng")).alias("matches"))
+    couples = salted_join(a, b, ["title"], pairs)
+    return salted_join(couples, g, ["title"], rows).select("title", "actor", "actress", "genre")
 
 
 def couples_per_title(actors: DataFrame, actresses: DataFrame) -> DataFrame:
@@ -189,7 +182,7 @@ def couples_per_title(actors: DataFrame, actresses: DataFrame) -> DataFrame:
     )
 
 
-def frequent_couples(actors: DataFrame, actresses: DataFrame, k: int = 100, min_titles: int = 2, **salt) -> DataFrame:
+def frequent_couples(actors: DataFrame, actresses: DataFrame, k: int = 100, min_titles: int = 2) -> DataFrame:
     """Actor-actress pairs sharing at least ``min_titles`` titles, the top ``k`` by that count.
 
     Only performers with at least ``min_titles`` titles can form such a pair, so both sides are
@@ -199,7 +192,7 @@ def frequent_couples(actors: DataFrame, actresses: DataFrame, k: int = 100, min_
     b = actresses.select("title", F.col("person").alias("actress")).distinct()
     a = a.join(a.groupBy("actor").count().where(F.col("count") >= min_titles).select("actor"), "actor", "left_semi")
     b = b.join(b.groupBy("actress").count().where(F.col("count") >= min_titles).select("actress"), "actress", "left_semi")
-    pairs = salted_join(a, b, ["title"], **salt).groupBy("actor", "actress").agg(F.count("*").alias("titles"))
+    pairs = salted_join(a, b, ["title"]).groupBy("actor", "actress").agg(F.count("*").alias("titles"))
     top = pairs.where(F.col("titles") >= min_titles).orderBy(
         F.desc("titles"), F.asc("actor"), F.asc("actress")
     ).limit(k)
@@ -224,11 +217,11 @@ def prolific_performers(actors: DataFrame, actresses: DataFrame, k: int = 20) ->
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "list", "person", "titles")
 
 
-def actor_genre_profile(genres: DataFrame, actors: DataFrame, **salt) -> DataFrame:
+def actor_genre_profile(genres: DataFrame, actors: DataFrame) -> DataFrame:
     """Per (actor, genre): the number of distinct titles that have both."""
     a = actors.select("title", F.col("person").alias("actor")).distinct()
     g = genres.select("title", "genre").distinct()
-    return salted_join(a, g, ["title"], **salt).groupBy("actor", "genre").agg(F.count("*").alias("titles"))
+    return a.join(g, "title").groupBy("actor", "genre").agg(F.count("*").alias("titles"))
 
 
 def genre_title_counts(genres: DataFrame) -> DataFrame:

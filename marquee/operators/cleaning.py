@@ -169,7 +169,7 @@ def series_episode_counts(lines: DataFrame, text_col: str = "line") -> DataFrame
 
 # The release year in a title line: four digits in the first bracket, optionally followed by a
 # roman-numeral remake marker ('(1999)', '(1999/II)'); '(????)' has no year.
-YEAR_PATTERN = r"\(([0-9]{4})(/[IVXLCDM]+)?\)"
+YEAR_PATTERN = r"\A[^(]*\(([0-9]{4})(/[IVXLCDM]+)?\)"
 
 
 def title_release_years(lines: DataFrame, text_col: str = "line") -> DataFrame:

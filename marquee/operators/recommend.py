@@ -11,7 +11,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import salted_join
 
 RANK = 10
 MAX_ITER = 10
@@ -117,6 +116,6 @@ def recommend_unseen(model: ALSModel, user_id: int, seen: DataFrame, n: int = 5)
 
 def name_recommendations(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Attach movie titles after the cut (inner join): missing ids drop out, doubled ids repeat."""
-    return salted_join(recs, movies.select("movie_id", "title"), ["movie_id"]).select(
+    return recs.join(movies.select("movie_id", "title"), "movie_id").select(
         "user_id", "rank", "movie_id", "title", "score"
     )

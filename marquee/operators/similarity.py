@@ -12,25 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import salted_join
 
 BANDS = 20
 ROWS_PER_BAND = 5
 
 
-def duplicate_groups(plots: DataFrame, **salt) -> DataFrame:
+def duplicate_groups(plots: DataFrame) -> DataFrame:
     """(record_id, title, group_id, size) for records whose plot text occurs two or more times.
 
     group_id is the smallest record_id of the group. Group statistics are a partial
-    aggregate; attaching them back to the records is salted because one text may be shared
-    by a large share of all records.
+    aggregate, so a text that many records share is reduced before the shuffle.
     """
     groups = (
         plots.groupBy("plot")
         .agg(F.min("record_id").alias("group_id"), F.count("*").alias("size"))
         .where(F.col("size") >= 2)
     )
-    return salted_join(plots.select("record_id", "title", "plot"), groups, ["plot"], **salt).select(
+    return plots.select("record_id", "title", "plot").join(groups, "plot").select(
         "record_id", "title", "group_id", "size"
     )
 

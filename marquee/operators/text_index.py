@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.hashing import hash_bucket
 from marquee.functions.stemming import stem_column
-from marquee.operators.skew import salted_join
 
 NUM_FEATURES = 10000
 
@@ -35,7 +34,7 @@ STOP_WORDS = [
 
 def split_terms(text: Column) -> Column:
     """Split at every single space; trailing empty strings are removed, leading and inner kept."""
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.rtrim(text)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 
 
@@ -68,19 +67,19 @@ def term_buckets(vocabulary: DataFrame, num_features: int = NUM_FEATURES) -> Dat
     return vocabulary.select("token", "stem", hash_bucket("stem", num_features).alias("bucket"))
 
 
-def bucket_counts(counts: DataFrame, vocabulary: DataFrame, **salt) -> DataFrame:
+def bucket_counts(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(record_id, title, bucket, tf): token counts mapped to stem buckets and summed.
 
-    The vocabulary join is salted on token; colliding terms add up in their bucket.
+    Colliding terms add up in their bucket.
     """
     return (
-        salted_join(counts, vocabulary.select("token", "bucket"), ["token"], **salt)
+        counts.join(vocabulary.select("token", "bucket"), "token")
         .groupBy("record_id", "title", "bucket")
         .agg(F.sum("n").alias("tf"))
     )
 
 
-def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, **salt) -> DataFrame:
+def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(record_id, title, bucket, tf): stemmed term counts per record and hash bucket.
 
     Counts per (record, token) are reduced first, then joined to the stemmed vocabulary of
@@ -88,7 +87,7 @@ def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES, **sa
     """
     counts = token_counts(tokens)
     vocab = term_buckets(stem_column(counts.select("token").distinct(), "token", "stem"), num_features)
-    return bucket_counts(counts, vocab, **salt)
+    return bucket_counts(counts, vocab)
 
 
 def idf_table(tf: DataFrame, n_docs: Column | int) -> DataFrame:

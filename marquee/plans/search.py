@@ -22,7 +22,6 @@ from marquee.plans.lists import PLOT_RECORDS, parsed_plots
 from marquee.session import completed_build, fresh_path, input_version, mark_completed, shared_root
 from marquee.sources.files import read_table, table_path
 from marquee.sources.sinks import store_table, write_quarantine
-from marquee.operators.skew import salted_join
 
 PLOT_SEARCHES = "plot_searches"
 DEFAULT_QUERY = "war rebels hope"
@@ -36,11 +35,12 @@ class PlotIndex:
     tf: DataFrame
     idf: DataFrame
     postings: DataFrame
+    norms: DataFrame
 
 
-_PARTS = ("plots", "tokens", "vocabulary", "tf", "idf", "postings")
+_PARTS = ("plots", "tokens", "vocabulary", "tf", "idf", "postings", "norms")
 # Bumped whenever the stored layout or the text analysis changes, so older builds are not reused.
-INDEX_FORMAT = 1
+INDEX_FORMAT = 2
 
 
 def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIndex:
@@ -61,6 +61,7 @@ def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIn
     postings.repartitionByRange("bucket").sortWithinPartitions("bucket", "record_id").write.parquet(
         f"{out_dir}/postings"
     )
+    store_table(ti.record_norms(spark.read.parquet(f"{out_dir}/postings")), f"{out_dir}/norms")
     return load_plot_index(spark, out_dir)
 
 
@@ -75,13 +76,22 @@ def plot_index(spark: SparkSession, data_dir: str) -> PlotIndex:
     location, size and modification time, so every search job reuses one build until the plot
     records (or the analysis) change.
     """
-    source = table_path(data_dir, PLOT_RECORDS)
-    key = hashlib.sha1(f"{INDEX_FORMAT}|{source}|{input_version(spark, source)}".encode()).hexdigest()
-    home = f"{shared_root(spark)}/marquee/plot_index/{key}"
+    home = _index_home(spark, data_dir)
     done = completed_build(spark, home)
     if done is not None:
         return load_plot_index(spark, f"{home}/{done}")
-    build = uuid.uuid4().hex
+    return _build_shared_index(spark, data_dir)
+
+
+def _index_home(spark: SparkSession, data_dir: str) -> str:
+    source = table_path(data_dir, PLOT_RECORDS)
+    key = hashlib.sha1(f"{INDEX_FORMAT}|{source}|{input_version(spark, source)}".encode()).hexdigest()
+    return f"{shared_root(spark)}/marquee/plot_index/{key}"
+
+
+def _build_shared_index(spark: SparkSession, data_dir: str) -> PlotIndex:
+    """Build an index and make it the one that later searches read."""
+    home, build = _index_home(spark, data_dir), uuid.uuid4().hex
     index = build_plot_index(spark, data_dir, f"{home}/{build}")
     mark_completed(spark, home, build)
     return index
@@ -112,12 +122,13 @@ def plot_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_plots_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the plots (quarantining rejects) and build and store the TF-IDF postings.
 
-    Posting files are sorted by bucket, so a search that filters on a few buckets skips row
-    groups.
+    Without an ``out_dir`` the new index is the one that searches use from now on. Posting files are
+    sorted by bucket, so a search that filters on a few buckets skips row groups.
     """
-    out_dir = out_dir or fresh_path(spark, "index_plots_tfidf")
-    write_quarantine(cl.rejected(parsed_plots(spark, data_dir), "record_id"), f"{out_dir}/rejects")
-    return build_plot_index(spark, data_dir, f"{out_dir}/index").postings
+    rejects = cl.rejected(parsed_plots(spark, data_dir), "record_id")
+    write_quarantine(rejects, f"{out_dir or fresh_path(spark, 'index_plots_tfidf')}/rejects")
+    index = build_plot_index(spark, data_dir, f"{out_dir}/index") if out_dir else _build_shared_index(spark, data_dir)
+    return index.postings
 
 
 def _one_query_result(top: DataFrame) -> DataFrame:
@@ -128,21 +139,21 @@ def search_plots(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k:
     """Top ``k`` titles for a raw keyword query, scored as stored index weights / 10,000."""
     index = plot_index(spark, data_dir)
     buckets = se.query_buckets(se.single_query(spark, q))
-    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets, index.idf), k))
+    return _one_query_result(se.top_titles(se.score_postings(se.postings_of(index.postings, buckets), buckets), k))
 
 
 def search_plots_analyzed(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k: int = 20) -> DataFrame:
     """As ``search_plots`` with the query lower-cased, stop words dropped and stemmed."""
     index = plot_index(spark, data_dir)
     buckets = se.analyzed_query_buckets(se.single_query(spark, q))
-    return _one_query_result(se.top_titles(se.score_postings(index.postings, buckets, index.idf), k))
+    return _one_query_result(se.top_titles(se.score_postings(se.postings_of(index.postings, buckets), buckets), k))
 
 
 def search_plots_cosine(spark: SparkSession, data_dir: str, q: str = DEFAULT_QUERY, k: int = 20) -> DataFrame:
     """Top ``k`` titles by true cosine between the analyzed query's TF-IDF vector and each plot's."""
     index = plot_index(spark, data_dir)
     qvec = se.query_vectors(se.analyzed_query_terms(se.single_query(spark, q)), index.idf)
-    scores = se.cosine_scores(index.postings, ti.record_norms(index.postings), qvec)
+    scores = se.cosine_scores(se.postings_of(index.postings, qvec), index.norms, qvec)
     return _one_query_result(se.top_titles(scores, k))
 
 
@@ -158,8 +169,8 @@ def query_texts(spark: SparkSession, log: DataFrame) -> DataFrame:
 
 
 def _search_ids(spark: SparkSession, log: DataFrame, texts: DataFrame) -> DataFrame:
-    """(search_id, query_id), stored: popular phrases are hot keys of this join."""
-    ids = salted_join(log.select("search_id", "terms"), texts, ["terms"]).select("search_id", "query_id")
+    """(search_id, query_id), stored."""
+    ids = log.select("search_id", "terms").join(texts, "terms").select("search_id", "query_id")
     return store_table(ids, fresh_path(spark, "search_ids"))
 
 
@@ -168,24 +179,29 @@ def _answers_by_search(spark: SparkSession, index: PlotIndex, log: DataFrame, k:
     texts = query_texts(spark, log)
     ids = _search_ids(spark, log, texts)
     answers = se.top_titles(se.score_postings(index.postings, se.query_buckets(texts), index.idf), k)
-    return salted_join(ids, answers, ["query_id"]).select("search_id", "rank", "title", "score")
+    return ids.join(answers, "query_id").select("search_id", "rank", "title", "score")
 
 
 def search_log_results(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Every logged search answered in one batch: top ``k`` titles per search_id.
 
     Each distinct search text is scored once; the answers are then attached to every
-    search_id with that text (salted, as popular phrases are hot keys).
+    search_id with that text.
     """
     return _answers_by_search(spark, plot_index(spark, data_dir), searches(spark, data_dir), k)
 
 
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Searches for which no plot scores above zero (empty searches included)."""
+    """Searches for which no plot scores above zero (empty searches included).
+
+    Weights are never negative, so a search finds something exactly when one of its buckets has a
+    positive weight; the small IDF table tells that without scoring any plot.
+    """
     index = plot_index(spark, data_dir)
     log = store_table(searches(spark, data_dir), fresh_path(spark, "search_log"))
     texts = query_texts(spark, log)
-    hit_texts = se.score_postings(index.postings, se.query_buckets(texts), index.idf).select("query_id").distinct()
+    found = index.idf.where("df > 0 and idf > 0").select("bucket")
+    hit_texts = se.query_buckets(texts).join(found, "bucket", "left_semi").select("query_id").distinct()
     hits = texts.join(hit_texts, "query_id", "left_semi").select("terms")
     return log.join(hits, "terms", "left_anti").select("search_id", "searched_at", "user_id", "terms")
 
@@ -194,7 +210,7 @@ def similar_plots(spark: SparkSession, data_dir: str, ids: list[int] | None = No
     """For chosen record ids (default: the 5 smallest with a non-zero vector), the ``k`` most
     similar other plot records by cosine of TF-IDF vectors."""
     index = plot_index(spark, data_dir)
-    norms = ti.record_norms(index.postings)
+    norms = index.norms
     if ids is None:
         chosen = norms.where(F.col("norm") > 0).select("record_id").orderBy("record_id").limit(5)
     else:

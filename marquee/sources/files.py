@@ -16,7 +16,7 @@ PLOT_DELIMITER = "-" * 79
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored Parquet table ``name`` of a data folder, spread over the cluster's cores."""
+    """A stored Parquet table ``name`` of a data folder, read in parallel."""
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
@@ -25,12 +25,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a table that arrives in fewer partitions than the cluster has cores one partition
-    per core, so text parsing and tokenizing run in parallel. Large inputs already come in many
-    splits and pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    """Deal out a table that arrives in a single split (128 MB at most by default), so text parsing
+    and tokenizing don't run on one core. Tables of several splits pass through unchanged."""
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import cleaning as cl
+from marquee.operators.cleaning import title_release_years
 from marquee.operators.skew import salted_join
 
 MOVIE_LINES = [
@@ -154,17 +155,22 @@ def test_coverage_counts(spark):
 
 
 def test_salted_join_matches_plain_join(spark):
-    big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (7, "d")], "k long, s string")
+    big = spark.range(0, 5000).select((F.col("id") % 40).alias("k"), F.col("id").alias("v"))  # many keys of equal weight
+    small = spark.createDataFrame([(k, s) for k in range(0, 60, 2) for s in "ab"], "k long, s string")
     plain = sorted(tuple(r) for r in big.join(small, "k").collect())
-    salted = sorted(tuple(r) for r in salted_join(big, small, ["k"], salts=8, min_rows=100).select("k", "v", "s").collect())
-    assert salted == plain
-    left = sorted(tuple(r) for r in salted_join(big, small, ["k"], how="left", salts=4, min_rows=10).select("k", "v", "s").collect())
-    assert left == sorted(tuple(r) for r in big.join(small, "k", "left").collect())
+    for target in (1, 7, 100, 10**9):
+        salted = salted_join(big, small, ["k"], task_matches=target).select("k", "v", "s")
+        assert sorted(tuple(r) for r in salted.collect()) == plain
 
 
-def test_couples_with_every_title_salted_are_unchanged(spark):
+def test_couples_with_every_title_salted_are_unchanged(spark, monkeypatch):
     genres, actors, actresses = pairs(spark)
     plain = sorted(map(tuple, cat.movie_couples(genres, actors, actresses).collect()))
-    salted = sorted(map(tuple, cat.movie_couples(genres, actors, actresses, hot_rows=1, salts=4).collect()))
-    assert salted == plain
+    monkeypatch.setattr(salted_join, "__defaults__", (None, 1))
+    assert sorted(map(tuple, cat.movie_couples(genres, actors, actresses).collect())) == plain
+
+
+def test_release_year_comes_from_the_first_bracket(spark):
+    lines = ['"Show" (????) {Ep (2005)}\t2005', "Film (1999/II)\t1999", "Film (2001)"]
+    rows = title_release_years(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r.title_key, r.years) for r in rows] == [("Film", [1999, 2001])]

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from marquee.functions.hashing import hash_bucket
 from marquee.functions.stemming import stem
+from pyspark.sql import functions as F
+
 from marquee.operators import search as se
 from marquee.operators import text_index as ti
 
@@ -115,12 +117,18 @@ def test_similar_records_excludes_itself(spark):
     assert all(r.record_id == 2 for r in rows)
 
 
-def test_search_log_skew_salting_is_exact(spark):
+def test_search_log_skew_salting_is_exact(spark, monkeypatch):
     _, _, idf, postings = index(spark)
     queries = spark.createDataFrame([(i, "war kim") for i in range(50)], "query_id long, terms string")
-    plain = se.score_postings(postings, se.query_buckets(queries), idf, hot=spark.createDataFrame([], "bucket int"))
-    salted = se.score_postings(postings, se.query_buckets(queries), idf, hot=postings.select("bucket").distinct(), salts=4)
+    buckets = se.query_buckets(queries)
+    monkeypatch.setattr(se.salted_join, "__defaults__", (None, 3))
+
     def key(df):
         return sorted((r.query_id, r.record_id, round(r.score, 12)) for r in df.collect())
 
-    assert key(plain) == key(salted)
+    assert key(se.score_postings(postings, buckets)) == key(se.score_postings(postings, buckets, idf))
+
+
+def test_only_trailing_spaces_end_a_text(spark):
+    texts = spark.createDataFrame([("foo  \r",), (" a  b  ",), ("",)], "t string")
+    assert [r.w for r in texts.select(ti.split_terms(F.col("t")).alias("w")).collect()] == [["foo", "", "\r"], ["", "a", "", "b"], []]
