@@ -119,3 +119,24 @@ def name_recommendations(recs: DataFrame, movies: DataFrame) -> DataFrame:
     return recs.join(movies.select("movie_id", "title"), "movie_id").select(
         "user_id", "rank", "movie_id", "title", "score"
     )
+
+
+def most_alike(factors: DataFrame, chosen: DataFrame, k: int = 20) -> DataFrame:
+    """(id, rank, other_id, score): for each chosen id the ``k`` others with the closest factors.
+
+    ``factors`` is (id, features) of one side of a model. score = cosine of the two vectors, rounded
+    to 6 decimals; ties go to the smaller other_id, zero vectors take no part. Every chosen id is
+    scored against all others: the factor rows are dealt into parts, the chosen ones go to each part,
+    and only a part's own best ``k`` are shuffled.
+    """
+    parts = int(factors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    rows = factors.select("id", F.col("features").cast("array<double>").alias("v"))
+    rows = rows.withColumn("norm", F.sqrt(dot("v", "v"))).where("norm > 0")
+    queries = rows.join(chosen.select("id").distinct(), "id", "left_semi").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    others = rows.select(F.col("id").alias("other_id"), F.col("v").alias("w"), F.col("norm").alias("other_norm"))
+    others = others.withColumn("part", F.pmod(F.hash("other_id"), F.lit(parts)))
+    score = F.round(dot("v", "w") / (F.col("norm") * F.col("other_norm")), 6).alias("score")
+    scored = queries.join(others, "part").where("id <> other_id").select("id", "other_id", score)
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "other_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("id", "rank", "other_id", "score")

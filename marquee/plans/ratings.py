@@ -171,3 +171,41 @@ def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None
 def rerating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and latest rating of every movie a user rated more than once."""
     return rt.rerating_changes(ratings_table(spark, data_dir))
+
+
+def _chosen(spark: SparkSession, data_dir: str, column: str, ids: list[int] | None) -> DataFrame:
+    """The given ids, or all that occur in the taste profiles."""
+    if ids is not None:
+        return spark.createDataFrame([(int(i),) for i in ids], f"{column} int")
+    return read_table(spark, data_dir, TASTE_PROFILES).select(column).where(F.col(column).isNotNull()).distinct()
+
+
+def similar_movies_by_ratings(
+    spark: SparkSession, data_dir: str, movies: list[int] | None = None, k: int = 20, out_dir: str | None = None
+) -> DataFrame:
+    """For chosen movies (default: those in the taste profiles), the ``k`` that the same people like."""
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or fresh_path(spark, "similar_movies_by_ratings")
+    model = rec.train_als(_training_ratings(spark, data_dir, out_dir))
+    chosen = _chosen(spark, data_dir, "movie_id", movies).select(F.col("movie_id").alias("id"))
+    alike = rec.most_alike(model.itemFactors, chosen, k)
+    titles = load_movie_titles(spark, data_dir).groupBy("movie_id").agg(F.min_by("title", "line_id").alias("title"))
+    named = alike.join(titles.withColumnRenamed("movie_id", "other_id"), "other_id", "left")
+    return named.select(F.col("id").alias("movie_id"), "rank", "other_id", "title", "score")
+
+
+def similar_users(
+    spark: SparkSession, data_dir: str, users: list[int] | None = None, k: int = 20, out_dir: str | None = None
+) -> DataFrame:
+    """For chosen users (default: those with a taste profile), the ``k`` users with the closest tastes.
+
+    The chosen users' taste profiles are added to the ratings before training.
+    """
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or fresh_path(spark, "similar_users")
+    chosen = _chosen(spark, data_dir, "user_id", users)
+    finite = ~F.isnan("rating") & (F.abs("rating") < float("inf"))
+    profiles = read_table(spark, data_dir, TASTE_PROFILES).where(finite).join(chosen, "user_id", "left_semi")
+    model = rec.retrain_with_user(_training_ratings(spark, data_dir, out_dir), profiles)
+    alike = rec.most_alike(model.userFactors, chosen.select(F.col("user_id").alias("id")), k)
+    return alike.select(F.col("id").alias("user_id"), "rank", "other_id", "score")
