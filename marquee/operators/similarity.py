@@ -66,18 +66,27 @@ def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND
 
 
 def similar_pairs(sets: DataFrame, min_jaccard: float = 0.8, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """(id_a, id_b, jaccard) for candidate pairs whose exact Jaccard is at least ``min_jaccard``."""
-    sig = minhash_bands(sets, bands, rows)
-    a = sig.select(F.col("record_id").alias("id_a"), "band", "signature")
-    b = sig.select(F.col("record_id").alias("id_b"), "band", "signature")
-    candidates = a.join(b, ["band", "signature"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
-    sa = sets.select(F.col("record_id").alias("id_a"), F.col("terms").alias("ta"))
-    sb = sets.select(F.col("record_id").alias("id_b"), F.col("terms").alias("tb"))
+    """(id_a, id_b, jaccard) for candidate pairs whose exact Jaccard is at least ``min_jaccard``.
+
+    Records with equal sets are compared once, by the smallest of their ids, and paired at the end.
+    """
+    firsts = sets.where(F.size("terms") > 0).groupBy("terms").agg(F.min("record_id").alias("record_id"))
+    members = sets.join(firsts.withColumnRenamed("record_id", "first"), "terms").select("first", "record_id")
+    sig = minhash_bands(firsts, bands, rows)
+    a = sig.select(F.col("record_id").alias("first_a"), "band", "signature")
+    b = sig.select(F.col("record_id").alias("first_b"), "band", "signature")
+    candidates = a.join(b, ["band", "signature"]).where(F.col("first_a") < F.col("first_b")).select("first_a", "first_b").distinct()
+    sa = firsts.select(F.col("record_id").alias("first_a"), F.col("terms").alias("ta"))
+    sb = firsts.select(F.col("record_id").alias("first_b"), F.col("terms").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb"))
     jac = inter / (F.size("ta") + F.size("tb") - inter)
-    return (
-        candidates.join(sa, "id_a")
-        .join(sb, "id_b")
-        .select("id_a", "id_b", jac.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
+    similar = candidates.join(sa, "first_a").join(sb, "first_b").select("first_a", "first_b", jac.alias("jaccard"))
+    equal = firsts.select(F.col("record_id").alias("first_a"), F.col("record_id").alias("first_b"), F.lit(1.0).alias("jaccard"))
+    pairs = (
+        similar.where(F.col("jaccard") >= min_jaccard)
+        .unionByName(equal)
+        .join(members.select(F.col("first").alias("first_a"), F.col("record_id").alias("a")), "first_a")
+        .join(members.select(F.col("first").alias("first_b"), F.col("record_id").alias("b")), "first_b")
+        .where((F.col("first_a") != F.col("first_b")) | (F.col("a") < F.col("b")))
     )
+    return pairs.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "jaccard")

@@ -8,8 +8,8 @@ stable from run to run and topics can be described by bucket directly.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +21,16 @@ SEED = 7
 MAX_ITER = 20
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(size, entries):
-    return SparseVector(size, [e["bucket"] for e in entries], [float(e["tf"]) for e in entries])
-
-
 def bucket_vectors(tf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(record_id, title, features): each record's bucket counts as a sparse vector.
 
-    A record's entries are bounded by its own distinct terms; the one Python step builds
-    the vector object from the sorted (bucket, count) list.
+    The bucket numbers are a fixed vocabulary for MLlib's own count vectorizer, so place i of a
+    vector is bucket i. A record's entries are bounded by its own terms.
     """
-    entries = tf.groupBy("record_id", "title").agg(F.sort_array(F.collect_list(F.struct("bucket", "tf"))).alias("e"))
-    return entries.select("record_id", "title", _sparse_vector(F.lit(num_features), F.col("e")).alias("features"))
+    repeated = F.array_repeat(F.col("bucket").cast("string"), F.col("tf").cast("int"))
+    names = tf.groupBy("record_id", "title").agg(F.flatten(F.collect_list(repeated)).alias("names"))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(num_features)], "names", "features")
+    return counter.transform(names).select("record_id", "title", "features")
 
 
 def fixed_layout(vectors: DataFrame, partitions: int) -> DataFrame:

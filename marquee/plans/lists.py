@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as cat
 from marquee.operators import cleaning as cl
 from marquee.session import fresh_path
-from marquee.sources.files import read_table
-from marquee.sources.sinks import delimited_line, joined_list, store_table, write_quarantine, write_text_lines
+from marquee.sources.files import read_table, table_path
+from marquee.sources.sinks import delimited_line, joined_list, store_table, stored_once, write_quarantine, write_text_lines
 
 # The source tables of the raw lists and their id columns.
 GENRE_LINES = "genre_lines"
@@ -38,11 +38,19 @@ def parsed_plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The catalog in relational form: genre, actor and actress pair tables."""
-    genres = cat.genre_pairs(cl.accepted(parsed_genres(spark, data_dir)))
-    actors = cat.credit_pairs(cl.accepted(parsed_people(spark, data_dir, ACTOR_RECORDS)))
-    actresses = cat.credit_pairs(cl.accepted(parsed_people(spark, data_dir, ACTRESS_RECORDS)))
-    return genres, actors, actresses
+    """The catalog in relational form: genre, actor and actress pair tables.
+
+    They are parsed and stored once per version of the raw lists; filters on them reach the scan.
+    """
+
+    def pairs(table: str, build) -> DataFrame:
+        return stored_once(spark, [table_path(data_dir, table)], f"pairs_{table}", build)
+
+    return (
+        pairs(GENRE_LINES, lambda: cat.genre_pairs(cl.accepted(parsed_genres(spark, data_dir)))),
+        pairs(ACTOR_RECORDS, lambda: cat.credit_pairs(cl.accepted(parsed_people(spark, data_dir, ACTOR_RECORDS)))),
+        pairs(ACTRESS_RECORDS, lambda: cat.credit_pairs(cl.accepted(parsed_people(spark, data_dir, ACTRESS_RECORDS)))),
+    )
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +180,9 @@ def titles_for_couple(
 
 
 def _flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.flatten_catalog(catalog(spark, data_dir))
+    """The flat catalog records, stored once per version of the raw lists."""
+    sources = [table_path(data_dir, t) for t in (GENRE_LINES, ACTOR_RECORDS, ACTRESS_RECORDS)]
+    return stored_once(spark, sources, "flat_records", lambda: cat.flatten_catalog(catalog(spark, data_dir)))
 
 
 def _substring_params(spark: SparkSession, data_dir: str, actor: str | None) -> str:

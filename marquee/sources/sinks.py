@@ -5,9 +5,15 @@ Every writer writes in parallel, one file per task; nothing is funnelled through
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import completed_build, input_version, mark_completed, shared_root
+
 
 def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-string-column DataFrame as text lines, one file per partition."""
@@ -39,3 +45,18 @@ def store_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store rejected input rows with their reason for later inspection."""
     rejects.write.mode(mode).parquet(path)
+
+
+def stored_once(spark: SparkSession, sources: list[str], name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` derives from the files ``sources``, built once per version of them.
+
+    It is kept under the shared folder; a source that is rewritten gives a new table.
+    """
+    key = "|".join(f"{s}|{input_version(spark, s)}" for s in sources)
+    home = f"{shared_root(spark)}/marquee/{name}/{hashlib.sha1(key.encode()).hexdigest()}"
+    done = completed_build(spark, home)
+    if done is None:
+        done = uuid.uuid4().hex
+        build().write.parquet(f"{home}/{done}")
+        mark_completed(spark, home, done)
+    return spark.read.parquet(f"{home}/{done}")

@@ -114,3 +114,17 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([*zip(order, order[1:]), (9000, 9001), (9001, 9000), (9500, 9500)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == dict.fromkeys(range(2000), 0) | {9000: 9000, 9001: 9000}
+
+
+def test_identical_plots_are_compared_once(spark):
+    rows = [(i, ["a", "b", "c"]) for i in range(60)] + [(100, ["a", "b", "c", "d"]), (101, []), (102, [])]
+    sets = spark.createDataFrame(rows, "record_id long, terms array<string>")
+    got = [(r.id_a, r.id_b, r.jaccard) for r in similarity.similar_pairs(sets, 0.7).collect()]
+    equal = {(a, b, 1.0) for a in range(60) for b in range(a + 1, 60)}
+    assert len(got) == len(set(got)) and set(got) - {(a, 100, 0.75) for a in range(60)} == equal
+
+
+def test_topic_vectors_have_a_place_per_bucket(spark):
+    tf = spark.createDataFrame([(1, "A", 3, 2), (1, "A", 9, 1), (2, "B", 0, 4)], "record_id long, title string, bucket int, tf long")
+    got = {r.record_id: dict(zip(r.features.indices.tolist(), r.features.values)) for r in topics.bucket_vectors(tf, 10).collect()}
+    assert got == {1: {3: 2.0, 9: 1.0}, 2: {0: 4.0}}

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from marquee.operators import recommend as rec
-from marquee.plans import discovery, ratings, search
+from marquee.plans import discovery, lists, ratings, search
 from marquee.streaming import search_streams
 
 
@@ -48,6 +48,11 @@ def test_a_search_reads_its_own_buckets_only(spark, data_dir):
     assert "In(bucket" in plan.split("PushedFilters")[1]
 
 
+def test_record_queries_filter_in_the_scan(spark, data_dir):
+    for job in (lists.records_containing, lists.records_sql_like, lists.first_matching_names):
+        assert "StringContains(genres," in job(spark, data_dir)._jdf.queryExecution().toString()
+
+
 def test_recommendations_for_all_are_the_largest_products(spark):
     rows = [(u, m, float((u * m) % 5 + 1)) for u in range(12) for m in range(15) if (u + m) % 3]
     model = rec.train_als(spark.createDataFrame(rows, "user_id int, movie_id int, rating double"))
