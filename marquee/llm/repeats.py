@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from marquee.llm.batches import by_text_size, with_columns, with_fields
+from marquee.llm.batches import by_text_size, stored, with_columns, with_fields
 
 #: Words that a run of repeated units must have to be removed.
 LEAST_WORDS = 25
@@ -56,11 +56,13 @@ def _all_units(docs: DataFrame) -> DataFrame:
 def later_copies(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``copies``, the units (start, end, words) that have an earlier copy anywhere.
 
-    Documents without such units are left out. Hot digests are counted before the shuffle, and the
-    join back to their places is one that Spark can split.
+    Documents without such units are left out. Hot digests are counted before the shuffle. The first
+    places are stored, as Spark splits a hot digest in a join only where both sides come fresh from
+    a shuffle.
     """
     found = _all_units(docs)
     first = found.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(first, "first-places")
     copies = found.join(first, "digest").where("place > first")
     unit = F.struct(F.col("place.start").alias("start"), "end", "words")
     return copies.groupBy("place.doc_id").agg(F.array_sort(F.collect_list(unit)).alias("copies"))
