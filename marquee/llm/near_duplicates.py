@@ -35,7 +35,7 @@ _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -66,7 +66,7 @@ def _cut(docs: DataFrame, fragments: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, block = _WordHashes(), TaskContext.get().partitionId() << 32
-        for batch in by_text_size(batches, chars=8_000_000):
+        for batch in by_text_size(batches):
             sets = [shingles(t.as_py() or b"", hashes) for t in batch["text"].cast(pa.binary())]
             sizes = np.array(list(map(len, sets)), np.int64)
             every = np.concatenate(sets)
