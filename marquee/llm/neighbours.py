@@ -9,6 +9,7 @@ none of those is left to look at. Equal vectors are one node, so copies cost not
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ TASK_NODES = 4000
 LEAST_CHANGE, MOST_ROUNDS = 0.02, 8
 
 _MET = "node long, near long, distance double"
+_MEMBER = ["place", "member", "code", "scale", "worst"]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -50,10 +52,31 @@ def _bucket(node: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(buckets)).alias("bucket")
 
 
+def _coded(nodes: DataFrame) -> DataFrame:
+    """``node`` and its vector in one byte per component, times ``scale``.
+
+    The graph is built from these, which takes a quarter of the shuffles; searches use the vectors.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            scale = np.abs(x).max(axis=1, initial=0) / 127
+            codes = np.rint(x / scale[:, None]).astype(np.int8)
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(scale)], ["node", "code", "scale"])
+
+    return nodes.mapInArrow(run, "node long, code binary, scale double")
+
+
+def _decoded(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.int8)
+    return codes.reshape(rows.num_rows, -1) * rows["scale"].to_numpy()[:, None]
+
+
 def _compare(group: pa.Table) -> pa.Table:
     """All members of each place against each other; each keeps those nearer than its worst so far."""
     place, node = group["place"].to_numpy(), group["member"].to_numpy()
-    vectors = group["vector"].combine_chunks().values.to_numpy().reshape(len(node), -1)
+    vectors = _decoded(group)
     worst = group["worst"].to_numpy()
     order = np.lexsort((np.random.default_rng(len(node)).random(len(node)), place))
     cuts = np.r_[0, np.flatnonzero(np.diff(place[order])) + 1, len(node)]
@@ -63,7 +86,7 @@ def _compare(group: pa.Table) -> pa.Table:
             rows = order[a : min(a + TOGETHER, end)]
             if len(rows) < 2:
                 continue
-            x = vectors[rows].astype(float)
+            x = vectors[rows]
             square = np.einsum("ij,ij->i", x, x)
             distance = np.maximum(square[:, None] + square[None, :] - 2 * x @ x.T, 0)
             distance[node[rows][:, None] == node[rows][None, :]] = np.inf
@@ -93,7 +116,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     count = nodes.count()
     buckets = max(1, math.ceil(count / TASK_NODES))
     size = F.size("vector")
-    narrow = nodes.select("node", F.col("vector").cast("array<float>").alias("vector"))
+    coded = stored(_coded(nodes), "coded-vectors")
     planes = max(0, math.ceil(math.log2(max(count, 1) / CELL)))
     width = nodes.select(size.alias("size")).first()
     normals = np.random.default_rng(5).normal(size=(TABLES, planes, width["size"] if width else 1)).round(4)
@@ -102,15 +125,15 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         at = nodes.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").alias("mean")).collect()
         middle[[r["pos"] for r in at]] = [r["mean"] for r in at]
 
-    def cells(batches):
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1) - middle
+            x = _decoded(batch) - middle
             for table in range(TABLES):
                 sides = (x @ normals[table].T > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(x))
                 place = pa.array(sides.astype(np.int64) * TABLES + table)
-                yield pa.RecordBatch.from_arrays([place, batch["node"], batch["vector"], pa.array(np.full(len(x), np.inf))], ["place", "member", "vector", "worst"])
+                yield pa.RecordBatch.from_arrays([place, batch["node"], batch["code"], batch["scale"], pa.array(np.full(len(x), np.inf))], _MEMBER)
 
-    members = narrow.mapInArrow(cells, "place long, member long, vector array<float>, worst double")
+    members = coded.mapInArrow(cells, "place long, member long, code binary, scale double, worst double")
     lists = nodes.sparkSession.createDataFrame([], f"{_MET}, fresh int")
     for number in range(MOST_ROUNDS + 1):
         met = members.groupBy(_bucket("place", buckets)).applyInArrow(_compare, _MET)
@@ -120,9 +143,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
             break
         # Around each node meet those that list it and the node itself, so lists spread both ways.
         full = F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("distance")).alias("worst")
-        known = narrow.join(lists.groupBy("node").agg(full, F.collect_list("near").alias("places")), "node")
+        known = coded.join(lists.groupBy("node").agg(full, F.collect_list("near").alias("places")), "node")
         places = F.explode(F.concat("places", F.array("node"))).alias("place")
-        members = known.select(places, F.col("node").alias("member"), "vector", "worst")
+        members = known.select(places, F.col("node").alias("member"), "code", "scale", "worst")
     return lists.drop("fresh")
 
 
