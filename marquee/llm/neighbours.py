@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import stored
 
 #: Neighbours kept per node, and nodes that a search keeps in view.
-DEGREE, WIDTH = 20, 160
+DEGREE, WIDTH = 20, 200
 #: Sets of random planes for the first lists, and nodes that a cell has on average.
 TABLES, CELL = 4, 200
 #: Nodes around one neighbour that are compared at a time; more are dealt out at random.
@@ -141,11 +141,12 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         lists = stored(lists, f"neighbour-lists-{number}")
         if (lists.agg(F.sum("fresh")).first()[0] or 0) < LEAST_CHANGE * count * DEGREE:
             break
-        # Around each node meet those that list it and the node itself, so lists spread both ways.
+        # Around each node meet the node, those in its list and those that list it.
         full = F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("distance")).alias("worst")
-        known = coded.join(lists.groupBy("node").agg(full, F.collect_list("near").alias("places")), "node")
-        places = F.explode(F.concat("places", F.array("node"))).alias("place")
-        members = known.select(places, F.col("node").alias("member"), "code", "scale", "worst")
+        known = coded.join(lists.groupBy("node").agg(full), "node")
+        around = lists.select("node", F.col("near").alias("place")).unionByName(lists.select(F.col("near").alias("node"), F.col("node").alias("place")))
+        around = around.unionByName(coded.select("node", F.col("node").alias("place"))).distinct()
+        members = around.join(known, "node").select("place", F.col("node").alias("member"), "code", "scale", "worst")
     return lists.drop("fresh")
 
 
