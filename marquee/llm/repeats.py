@@ -1,16 +1,19 @@
 """Removal of passages that a corpus repeats: the earliest copy stays, the others go.
 
-Texts are cut into units (lines, and sentences within them), whose digests are grouped over the whole
-corpus. The earliest place of a digest, by document id and position, keeps its text. Units that are
-later copies are removed where a run of them is long enough to be a copied passage; a short line that
-happens to recur stays. The places removed refer to the original text.
+A passage is a stretch of at least LEAST_WORDS words; it may begin and end anywhere, also in the middle
+of a sentence. Every window of that many words is looked up by its digest in the whole corpus, and words
+go that lie in a window with an earlier copy (by document id and position). Few windows recur, so a
+first pass finds out which can: each window is stood for by the smallest hash of the short word runs in
+it, and only windows whose hash occurs at two places or more are compared.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,77 +22,143 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from marquee.llm.batches import by_text_size, stored, with_columns, with_fields
 
-#: Words that a run of repeated units must have to be removed.
+#: Words that a passage must have to be removed.
 LEAST_WORDS = 25
-#: Units end with a sentence that white space follows, or with a line.
-UNIT_END = re.compile(r"[.!?]+\s+|\n\s*")
+#: Words of the short runs that stand for a window.
+GRAM = 8
+#: Words at either edge of a passage that may be equal by chance: they stay if a sentence or line ends between.
+BY_CHANCE = 2
+SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+#: The table of recurring runs has 2 ** MOST_BITS bits at most (64 MB); a full one lets more windows pass.
+MOST_BITS = 29
 
-_UNITS = "digest long, place struct<doc_id:long,start:int>, end int, words int"
+WORD = re.compile(r"\S+")
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WINDOW = "digest long, place struct<doc_id:long,start:int>"
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """Digest (signed 64 bits), start, end and words of each unit that has a word.
 
-    Digests ignore case and the kind and amount of white space.
-    """
-    out, start = [], 0
-    for end in [*(m.end() for m in UNIT_END.finditer(text)), len(text)]:
-        if words := text[start:end].lower().split():
-            digest = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
-            out.append((digest - (digest >> 63 << 64), start, end, len(words)))
-        start = end
-    return out
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+        return found
 
 
-def _all_units(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
-            found = [(d, *u) for d, t in zip(batch["doc_id"].to_pylist(), batch["text"]) if t.is_valid for u in units(t.as_py())]
-            doc, digest, start, end, words = zip(*found) if found else [()] * 5
-            place = pa.StructArray.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32())], ["doc_id", "start"])
-            columns = [pa.array(digest, pa.int64()), place, pa.array(end, pa.int32()), pa.array(words, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["digest", "place", "end", "words"])
+def _rolled(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    out = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for i in range(length if len(out) else 0):
+        out = out * _FACTOR + hashes[i : i + len(out)]
+    out = (out ^ (out >> np.uint64(32))) * _FACTOR
+    return out ^ (out >> np.uint64(29))
+
+
+def _windows(text: str, length: int, hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's words and of its short runs, and for each window the run that stands for it.
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _UNITS)
+    Case and the kind and amount of white space don't count.
+    """
+    words = text.lower().split()
+    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    if len(own) < length:
+        return own, own[:0], np.empty(0, np.int64)
+    runs = _rolled(own, min(GRAM, length))
+    around = np.lib.stride_tricks.sliding_window_view(runs, len(runs) - (len(own) - length))
+    return own, runs, around.argmin(axis=1) + np.arange(len(around))
 
 
-def later_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``copies``, the units (start, end, words) that have an earlier copy anywhere.
+def _recurring_runs(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """A table of bits, set for the runs that stand for windows at two places or more, and the bits of its index."""
 
-    Documents without such units are left out. Hot digests are counted before the shuffle. The first
-    places are stored, as Spark splits a hot digest in a join only where both sides come fresh from
-    a shuffle.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            hashes, found = _Hashes(), [np.empty(0, np.uint64)]
+            for text in batch["text"]:
+                if text.is_valid:
+                    _, runs, chosen = _windows(text.as_py(), length, hashes)
+                    found.append(runs[np.unique(chosen)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["run"])
+
+    recurring = stored(docs.select("text").mapInArrow(run, "run long").groupBy("run").count().where("count > 1").select("run"), "recurring-runs")
+    bits = min(MOST_BITS, max(15, math.ceil(math.log2(8 * recurring.count() + 1))))
+    slot = F.shiftrightunsigned("run", 64 - bits) + 1
+    parts = recurring.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((1 << bits - 15, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        table[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1), bits
+
+
+def _compared_windows(docs: DataFrame, length: int) -> DataFrame:
+    """``digest`` and ``place`` (document and first word) of all windows that may recur."""
+    table, bits = _recurring_runs(docs, length)
+    sent = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, chars=1_000_000):
+            hashes, digests, rows, starts = _Hashes(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for row, text in enumerate(batch["text"]):
+                if not text.is_valid:
+                    continue
+                own, runs, chosen = _windows(text.as_py(), length, hashes)
+                slots = runs >> np.uint64(64 - bits)
+                recurs = (sent.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
+                at = np.flatnonzero(recurs[chosen])
+                if len(at):
+                    digests.append(_rolled(own, length)[at])
+                    rows.append(np.full(len(at), row))
+                    starts.append(at)
+            row = pa.array(np.concatenate(rows))
+            start = pa.array(np.concatenate(starts).astype(np.int32))
+            place = pa.StructArray.from_arrays([batch["doc_id"].take(row), start], ["doc_id", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(digests).view(np.int64)), place], ["digest", "place"])
+
+    return docs.mapInArrow(run, _WINDOW)
+
+
+def later_copies(docs: DataFrame, length: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id`` and ``copies``: the stretches (first word, word after the last) with an earlier copy.
+
+    Documents without such stretches are left out. Where a window overlaps its own earlier copy, only
+    the words after that copy count. Hot digests are counted before the shuffle. The first places are
+    stored, as Spark splits a hot digest in a join only where both sides come fresh from a shuffle.
     """
-    found = _all_units(docs)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = _compared_windows(docs, length)
     first = found.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = stored(first, "first-places")
     copies = found.join(first, "digest").where("place > first")
-    unit = F.struct(F.col("place.start").alias("start"), "end", "words")
-    return copies.groupBy("place.doc_id").agg(F.array_sort(F.collect_list(unit)).alias("copies"))
+    same = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id"))
+    start = F.when(same, F.greatest("place.start", F.col("first.start") + length)).otherwise(F.col("place.start"))
+    stretch = F.struct(start.alias("start"), (F.col("place.start") + length).alias("end"))
+    return copies.groupBy("place.doc_id").agg(F.array_sort(F.collect_list(stretch)).alias("copies"))
 
 
-def copied_passages(text: str, copies: list[tuple[int, int, int]], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
-    """Start and end of each run of neighbouring copied units with at least ``least_words`` words."""
+def copied_passages(text: str, copies: list[tuple[int, int]], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
+    """Start and end in ``text`` of each run of copied stretches (in words) with at least ``least_words`` words."""
     runs: list[list[int]] = []
-    for start, end, words in copies:
-        if runs and not text[runs[-1][1] : start].strip():
-            runs[-1][1] = end
-            runs[-1][2] += words
+    for start, end in copies:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
         else:
-            runs.append([start, end, words])
-    return [(start, end) for start, end, words in runs if words >= least_words]
+            runs.append([start, end])
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    runs = [[a, b] for a, b in runs if b - a >= least_words]
+    edges = {0, starts[0], len(text), *(m.end() for m in SENTENCE_END.finditer(text))} if runs else set()
+    first = lambda places, otherwise: next((starts[i] for i in places if starts[i] in edges), starts[otherwise])
+    return [(first(range(a, a + BY_CHANCE + 1), a), first(range(b, b - BY_CHANCE - 1, -1), b)) for a, b in runs]
 
 
 def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Take later copies of passages out of ``text``; ``removed`` lists their places (start, end).
 
-    Places count code points of the original text. Documents are ranked by doc_id; rows with equal
-    ids count as one document, and rows without an id are ranked first. Every row stays, with its
+    Places count code points of the original text. Documents are ranked by doc_id, and rows
+    without an id first; rows with equal ids count as one document. Every row stays, with its
     columns (one named removed is replaced); a text that only repeats others becomes empty, a null
     text stays null.
     """
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("removed")
-    found = later_copies(docs).select(F.col("doc_id").alias("__doc"), F.col("copies").alias("__copies"))
+    found = later_copies(docs, least_words).select(F.col("doc_id").alias("__doc"), F.col("copies").alias("__copies"))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__doc"]), "left").drop("__doc")
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     more = StructType([StructField("text", StringType()), StructField("removed", ArrayType(place))])
@@ -98,7 +167,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         for batch in by_text_size(batches):
             texts, removed = [], []
             for text, copies in zip(batch["text"].to_pylist(), batch["__copies"].to_pylist()):
-                places = copied_passages(text, [(c["start"], c["end"], c["words"]) for c in copies], least_words) if text and copies else []
+                places = copied_passages(text, [(c["start"], c["end"]) for c in copies], least_words) if text and copies else []
                 if places:
                     cuts = [0, *(x for place in places for x in place), len(text)]
                     text = "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))

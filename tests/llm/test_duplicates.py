@@ -92,3 +92,43 @@ def test_later_copies_of_a_passage_go(spark):
 def test_repeated_rows_stay(spark):
     found = repeats.remove_repeats(documents(spark, [(1, PASSAGE), (1, PASSAGE), (None, "x")])).collect()
     assert sorted(r.text for r in found) == sorted([PASSAGE, PASSAGE, "x"])
+
+
+def test_passages_set_into_running_text_go(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long = own("long", 40)  # a single sentence, so no whole sentence recurs
+    texts = {
+        1: f"Own start. {PASSAGE} Own end. {long}",
+        2: f"{own('a', 9)} {PASSAGE[:-1]} {own('b', 9)}",
+        3: f"{own('c', 9)} {long} {own('d', 9)}",
+        4: f"{own('e', 9)} {own('long', 24)} {own('f', 9)}",
+        5: " ".join(["again"] * 90),
+    }
+    found = {i: r.text for i, r in by_id(repeats.remove_repeats(documents(spark, texts))).items()}
+    assert found[1] == texts[1] and found[4] == texts[4]
+    assert found[2] == f"{own('a', 9)} shared59 {own('b', 9)}"  # without its full stop, the last word differs
+    assert found[3] == f"{own('c', 9)} {own('d', 9)}"
+    assert found[5].split() == ["again"] * 25
+
+
+def test_removed_words_match_brute_force(spark):
+    chance, least = random.Random(14), 12
+    passages = [[f"w{chance.randrange(50)}" for _ in range(chance.randrange(8, 40))] for _ in range(12)]
+    texts = {}
+    for i in range(60):
+        words = []
+        for _ in range(chance.randrange(5)):
+            passage = chance.choice(passages)
+            words += [f"own{chance.randrange(10**6)}" for _ in range(chance.randrange(6))] + passage[chance.randrange(5) :]
+        texts[i] = " ".join(words)
+    seen, expected = {}, {}
+    for i, text in texts.items():
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - least + 1):
+            doc, first = seen.setdefault(tuple(words[at : at + least]), (i, at))
+            gone |= set(range(max(at, first + least) if doc == i and first != at else at, at + least)) if (doc, first) != (i, at) else set()
+        expected[i] = [w for at, w in enumerate(words) if at not in gone]
+    found = by_id(repeats.remove_repeats(documents(spark, texts), least))
+    assert {i: r.text.split() for i, r in found.items()} == expected
+    assert sum(map(len, expected.values())) < 0.7 * sum(len(t.split()) for t in texts.values())
