@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,17 @@ LEAST_WORDS = 25
 GRAM = 8
 #: Words at either edge of a passage that may be equal by chance: they stay if a sentence or line ends between.
 BY_CHANCE = 2
-SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？｡]+\s*|\n\s*")
 #: The table of recurring runs has 2 ** MOST_BITS bits at most (64 MB); a full one lets more windows pass.
 MOST_BITS = 29
 
-WORD = re.compile(r"\S+")
+# Scripts without spaces: each character is a word (Chinese, Japanese), or a quarter of one (Thai, Lao, Tibetan, Burmese, Khmer).
+_WHOLE = "⺀-⿟々-〇ぁ-ヿㇰ-ㇿ㐀-䶿一-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff"
+_QUARTER = "ก-႟ក-៿"
+_MARKS = "".join(chr(c) for c in range(0x300, 0x3100) if unicodedata.category(chr(c))[0] == "M") + "︀-️\U000e0100-\U000e01ef"
+_UNSPACED = re.compile(f"[{_WHOLE}{_QUARTER}]")
+_IS_QUARTER = re.compile(f"[{_QUARTER}]")
+WORD = re.compile(rf"[{_WHOLE}{_QUARTER}][{_MARKS}]*|[^\s{_WHOLE}{_QUARTER}]+")
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW = "digest long, place struct<doc_id:long,start:int>"
@@ -58,7 +65,8 @@ def _windows(text: str, length: int, hashes: _Hashes) -> tuple[np.ndarray, np.nd
 
     Case and the kind and amount of white space don't count.
     """
-    words = text.lower().split()
+    lowered = text.lower()
+    words = WORD.findall(lowered) if not text.isascii() and _UNSPACED.search(text) else lowered.split()
     own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     if len(own) < length:
         return own, own[:0], np.empty(0, np.int64)
@@ -143,7 +151,8 @@ def copied_passages(text: str, copies: list[tuple[int, int]], least_words: int =
         else:
             runs.append([start, end])
     starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
-    runs = [[a, b] for a, b in runs if b - a >= least_words]
+    quarters = lambda a, b: len(_IS_QUARTER.findall(text[starts[a] : starts[b]]))
+    runs = [[a, b] for a, b in runs if b - a - 0.75 * quarters(a, b) >= least_words]
     edges = {0, starts[0], len(text), *(m.end() for m in SENTENCE_END.finditer(text))} if runs else set()
     first = lambda places, otherwise: next((starts[i] for i in places if starts[i] in edges), starts[otherwise])
     return [(first(range(a, a + BY_CHANCE + 1), a), first(range(b, b - BY_CHANCE - 1, -1), b)) for a, b in runs]

@@ -132,3 +132,12 @@ def test_removed_words_match_brute_force(spark):
     found = by_id(repeats.remove_repeats(documents(spark, texts), least))
     assert {i: r.text.split() for i, r in found.items()} == expected
     assert sum(map(len, expected.values())) < 0.7 * sum(len(t.split()) for t in texts.values())
+
+
+def test_passages_in_scripts_without_spaces_go(spark):
+    chance = random.Random(15)
+    letters = lambda first, n: "".join(chr(first + chance.randrange(40)) for _ in range(n))
+    chinese, thai, short = letters(0x4E00, 60), letters(0x0E01, 120), letters(0x0E01, 60)
+    texts = {1: f"{chinese}。{thai} {short}", 2: f"一二三{chinese}四五六", 3: f"one {thai} two", 4: f"one {short} two"}
+    found = {i: r.text for i, r in by_id(repeats.remove_repeats(documents(spark, texts))).items()}
+    assert found == {1: texts[1], 2: "一二三四五六", 3: "one two", 4: texts[4]}
