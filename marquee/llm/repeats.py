@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -42,7 +42,7 @@ _IS_QUARTER = re.compile(f"[{_QUARTER}]")
 WORD = re.compile(rf"[{_WHOLE}{_QUARTER}][{_MARKS}]*|[^\s{_WHOLE}{_QUARTER}]+")
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_WINDOW = "digest long, place struct<doc_id:long,start:int>"
+_WINDOW = "digest long, place struct<doc_id:long,copy:long,start:int>"
 
 
 class _Hashes(dict):
@@ -118,28 +118,33 @@ def _compared_windows(docs: DataFrame, length: int) -> DataFrame:
                     starts.append(at)
             row = pa.array(np.concatenate(rows))
             start = pa.array(np.concatenate(starts).astype(np.int32))
-            place = pa.StructArray.from_arrays([batch["doc_id"].take(row), start], ["doc_id", "start"])
+            place = pa.StructArray.from_arrays([batch["doc_id"].take(row), batch["copy"].take(row), start], ["doc_id", "copy", "start"])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(digests).view(np.int64)), place], ["digest", "place"])
 
     return docs.mapInArrow(run, _WINDOW)
 
 
+def _copy(text: Column | str) -> Column:
+    """Tells apart different texts under one id, or without one."""
+    return F.xxhash64(text)
+
+
 def later_copies(docs: DataFrame, length: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``copies``: the stretches (first word, word after the last) with an earlier copy.
+    """``doc_id``, ``copy`` and ``copies``: the stretches (first word, word after the last) with an earlier copy.
 
     Documents without such stretches are left out. Where a window overlaps its own earlier copy, only
     the words after that copy count. Hot digests are counted before the shuffle. The first places are
     stored, as Spark splits a hot digest in a join only where both sides come fresh from a shuffle.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("copy", _copy("text"))
     found = _compared_windows(docs, length)
     first = found.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = stored(first, "first-places")
     copies = found.join(first, "digest").where("place > first")
-    same = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id"))
+    same = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.copy") == F.col("first.copy"))
     start = F.when(same, F.greatest("place.start", F.col("first.start") + length)).otherwise(F.col("place.start"))
     stretch = F.struct(start.alias("start"), (F.col("place.start") + length).alias("end"))
-    return copies.groupBy("place.doc_id").agg(F.array_sort(F.collect_list(stretch)).alias("copies"))
+    return copies.groupBy("place.doc_id", "place.copy").agg(F.array_sort(F.collect_list(stretch)).alias("copies"))
 
 
 def copied_passages(text: str, copies: list[tuple[int, int]], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
@@ -162,13 +167,14 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """Take later copies of passages out of ``text``; ``removed`` lists their places (start, end).
 
     Places count code points of the original text. Documents are ranked by doc_id, and rows
-    without an id first; rows with equal ids count as one document. Every row stays, with its
+    without an id first; rows with equal ids and texts count as one document. Every row stays, with its
     columns (one named removed is replaced); a text that only repeats others becomes empty, a null
     text stays null.
     """
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("removed")
-    found = later_copies(docs, least_words).select(F.col("doc_id").alias("__doc"), F.col("copies").alias("__copies"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__doc"]), "left").drop("__doc")
+    found = later_copies(docs, least_words).select(F.col("doc_id").alias("__doc"), F.col("copy").alias("__copy"), F.col("copies").alias("__copies"))
+    same = docs["doc_id"].eqNullSafe(found["__doc"]) & (_copy(docs["text"]) == found["__copy"])
+    joined = docs.join(found, same, "left").drop("__doc", "__copy")
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     more = StructType([StructField("text", StringType()), StructField("removed", ArrayType(place))])
 

@@ -141,3 +141,10 @@ def test_passages_in_scripts_without_spaces_go(spark):
     texts = {1: f"{chinese}。{thai} {short}", 2: f"一二三{chinese}四五六", 3: f"one {thai} two", 4: f"one {short} two"}
     found = {i: r.text for i, r in by_id(repeats.remove_repeats(documents(spark, texts))).items()}
     assert found == {1: texts[1], 2: "一二三四五六", 3: "one two", 4: texts[4]}
+
+
+def test_different_texts_under_one_id_or_none(spark):
+    own = " ".join(f"own{i}" for i in range(80))
+    rows = [(1, PASSAGE), (5, f"Start. {PASSAGE} End."), (5, own), (None, own.replace("own", "other")), (None, f"{own.replace('own', 'third')}")]
+    found = repeats.remove_repeats(documents(spark, rows)).collect()
+    assert sorted(r.text for r in found) == sorted([PASSAGE, "Start. End.", own, rows[3][1], rows[4][1]])
