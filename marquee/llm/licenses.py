@@ -2,18 +2,24 @@
 
 Every run of three words is joined to its places in the notices below. Hits of one copy lie on one
 diagonal (word in the text minus word in the notice); a word more or less moves the rest to a
-neighbouring diagonal, so neighbours are merged before the share of the notice is taken. All steps
-are DataFrame operations; the notices are a fixed, small table, which is broadcast.
+neighbouring diagonal, so neighbours are merged before the share of the notice is taken. The words
+that stand there are then compared with the notice's, and of several notices for the same words the
+nearest is kept, as some differ by one word only. All steps are DataFrame operations; the notices are
+a fixed, small table, which is broadcast.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GRAM = 3
 #: Share of a notice's word runs that a text must hold, and diagonals that count as neighbours.
 LEAST_SHARE, NEAR = 0.75, 3
+#: Likeness (one minus the edit distance by length) that the words found must have to the notice.
+LEAST_LIKENESS = 0.75
 
 #: Phrases that count wherever their words stand together.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -31,6 +37,12 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Words without which a text is not under the license, however alike the rest is.
+DISTINCTIVE = {
+    "mit": ["permission"], "apache-2": ["apache"], "bsd": ["redistribution"], "mpl-2": ["mozilla"], "gpl-3": ["gnu", "3"], "gpl": ["gnu"],
+    "lgpl": ["gnu", "lesser"], "cc-by": ["commons", "attribution"], "unlicense": ["unencumbered"],
+}
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _DOCUMENT = 0  # stands for a run of words in the row that each document has
 
@@ -56,6 +68,33 @@ def _notice_grams(spark: SparkSession) -> DataFrame:
     return grams.unionByName(document)
 
 
+def _verified(text: Column, spans: Column) -> Column:
+    """Labels of the spans whose words are like the notice's, the nearest notice for the same words."""
+    own = words(text)
+    notices = F.array(*(F.lit(n) for n in (PHRASES | NOTICES)))
+    distinctive = F.array(*(F.array(*(F.lit(w) for w in DISTINCTIVE.get(label, []))).cast("array<string>") for label in (PHRASES | NOTICES).values()))
+
+    def compared(s: Column) -> Column:
+        start = F.greatest(s["start"], F.lit(0))
+        found, notice = F.slice(own, start + 1, F.greatest(s["end"] - start, F.lit(0))), F.get(notices, s["notice"])
+        joined = F.array_join(found, " ")
+        likeness = 1 - F.levenshtein(joined, notice) / F.greatest(F.length(joined), F.length(notice))
+        has_all = F.size(F.array_except(F.get(distinctive, s["notice"]), found)) == 0
+        return F.struct(F.when(has_all, likeness).otherwise(0.0).alias("likeness"), s["notice"].alias("notice"), s["label"].alias("label"), start.alias("start"), s["end"].alias("end"))
+
+    def same_words(a: Column, b: Column) -> Column:
+        shared = F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"])
+        return 2 * shared > F.least(a["end"] - a["start"], b["end"] - b["start"])
+
+    def nearer(a: Column, b: Column) -> Column:
+        return (a["likeness"] > b["likeness"]) | ((a["likeness"] == b["likeness"]) & (a["notice"] < b["notice"]))
+
+    alike = F.filter(F.transform(spans, compared), lambda s: s["likeness"] >= LEAST_LIKENESS)
+    # A one-element array binds the spans once, so that they are not compared anew for each pair.
+    best = F.transform(F.array(alike), lambda all_: F.filter(all_, lambda s: ~F.exists(all_, lambda o: same_words(o, s) & nearer(o, s))))
+    return F.transform(F.get(best, F.lit(0)), lambda s: s["label"])
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): word count, phrase places and license labels.
 
@@ -63,28 +102,45 @@ def scan(docs: DataFrame) -> DataFrame:
     is the largest share of any notice. Texts that are null, empty or too short have no labels and a
     score of 0. Rows with equal ids stay apart.
     """
-    split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words"))
-    runs = split.select("row", "doc_id", F.size("words").alias("n_words"), _grams("words").alias("grams")).select(
-        "row", "doc_id", "n_words", F.posexplode(F.concat("grams", F.array(F.lit(_DOCUMENT).cast("long")))).alias("place", "gram")
-    )
-    hits = runs.join(F.broadcast(_notice_grams(docs.sparkSession)), "gram")
-    diagonals = hits.groupBy("row", "doc_id", "n_words", "notice", "label", "exact", "runs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count_distinct("at").alias("found")
+    notices = _notice_grams(docs.sparkSession)
+    known = [r["gram"] for r in notices.where(~F.col("exact")).select("gram").distinct().collect()]
+    fewest = math.ceil(LEAST_SHARE * min(len(n.split()) - (GRAM - 1) for n in NOTICES))
+    split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"), words(F.col("text")).alias("words"))
+    split = split.select("row", "doc_id", "text", F.size("words").alias("n_words"), _grams("words").alias("grams"))
+    # Only texts that can hold a notice are carried along, once each.
+    text = F.when(F.size(F.filter("grams", lambda g: g.isin(known))) >= fewest, F.col("text"))
+    run = lambda gram, text: F.struct(gram.alias("gram"), text.alias("text"))
+    places = F.concat(F.transform("grams", lambda g: run(g, F.lit(None).cast("string"))), F.array(run(F.lit(_DOCUMENT).cast("long"), text)))
+    runs = split.select("row", "doc_id", "n_words", F.posexplode(places).alias("place", "run")).select("row", "doc_id", "n_words", "place", "run.*")
+    hits = runs.join(F.broadcast(notices), "gram")
+    document = ["row", "doc_id", "n_words", "text"]
+    diagonals = hits.groupBy(*document, "notice", "label", "exact", "runs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.count_distinct("at").alias("found"), F.min("at").alias("low"), F.max("at").alias("high")
     )
     by_notice = Window.partitionBy("row", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_notice) > NEAR, F.lit(False)) | F.col("exact")
     spans = (
         diagonals.withColumn("span", F.sum(apart.cast("int")).over(by_notice))
-        .groupBy("row", "doc_id", "n_words", "notice", "label", "exact", "runs", "span")
-        .agg(F.when(F.col("notice").isNotNull(), F.least(F.sum("found") / F.col("runs"), F.lit(1.0))).alias("share"), F.min("diagonal").alias("start"))
+        .groupBy(*document, "notice", "label", "exact", "runs", "span")
+        .agg(
+            F.when(F.col("notice").isNotNull(), F.least(F.sum("found") / F.col("runs"), F.lit(1.0))).alias("share"),
+            F.min("diagonal").alias("start"),
+            F.min_by("diagonal", "low").alias("from"),
+            (F.max_by("diagonal", "high") + F.col("runs") + (GRAM - 1)).alias("to"),
+        )
     )
     base = F.col("exact") & (F.col("share") == 1)
-    held = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
-    return spans.groupBy("row", "doc_id", F.col("n_words").cast("long").alias("n_words")).agg(
+    altered = ~F.col("exact") & (F.col("share") >= LEAST_SHARE)
+    span = F.struct("notice", "label", F.col("from").alias("start"), F.col("to").alias("end"))
+    found = spans.groupBy("row", "doc_id", F.col("n_words").cast("long").alias("n_words")).agg(
         F.count_if(F.coalesce(base, F.lit(False))).alias("n_places"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         F.array_sort(F.collect_set(F.when(base, F.col("label")))).alias("phrase_labels"),
-        F.array_sort(F.collect_set(F.when(held, F.col("label")))).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
-    ).drop("row")
+        F.collect_list(F.when(altered, span)).alias("spans"),
+        F.get(F.collect_list("text"), F.lit(0)).alias("text"),
+    )
+    verified = F.when(F.size("spans") > 0, _verified(F.col("text"), F.col("spans"))).otherwise(F.array().cast("array<string>"))
+    labels = F.array_sort(F.array_union("phrase_labels", verified)).alias("labels")
+    return found.select("doc_id", "n_words", "n_places", "first_word", "last_word", "phrase_labels", labels, "score")

@@ -75,3 +75,11 @@ def test_altered_notice_is_found_and_repeated_rows_stay(spark):
     rows = licenses.scan(documents(spark, [(1, notice), (1, notice), (2, "nothing here at all")])).collect()
     assert [(r.doc_id, r.labels, r.n_places) for r in sorted(rows, key=lambda r: r.doc_id)] == [(1, ["mit"], 0), (1, ["mit"], 0), (2, [], 0)]
     assert licenses.scan(documents(spark, {})).count() == 0
+
+
+def test_notices_that_differ_by_a_word_are_told_apart(spark):
+    gpl, lgpl = (next(n for n, label in licenses.NOTICES.items() if label == wanted) for wanted in ("gpl", "lgpl"))
+    altered = lgpl.replace("as published", "as it was published")
+    texts = {1: f"Use it {gpl}.", 2: f"Use it {lgpl}.", 3: f"{gpl} or {'some other words ' * 9} {lgpl}", 4: altered, 5: gpl.replace("gnu", "new")}
+    found = by_id(licenses.scan(documents(spark, texts)))
+    assert {i: r.labels for i, r in found.items()} == {1: ["gpl"], 2: ["lgpl"], 3: ["gpl", "lgpl"], 4: ["lgpl"], 5: []}
