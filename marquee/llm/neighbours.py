@@ -8,6 +8,7 @@ none of those is left to look at. Equal vectors are one node, so copies cost not
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -26,8 +27,8 @@ TABLES, CELL = 4, 200
 TOGETHER = 256
 #: Nodes whose lists one task holds.
 TASK_NODES = 4000
-#: Rounds end when fewer than this share of all list places changed, or after MOST_ROUNDS: the graph
-#: only guides the search, so a place that is still open costs accuracy, not rows.
+#: Rounds end when fewer than this share of all list places changed, or after MOST_ROUNDS, but not
+#: before each node has a full list: a search finds nothing from a node without neighbours.
 LEAST_CHANGE, MOST_ROUNDS = 0.02, 8
 
 _MET = "node long, near long, distance double"
@@ -82,16 +83,15 @@ def _compare(group: pa.Table) -> pa.Table:
     cuts = np.r_[0, np.flatnonzero(np.diff(place[order])) + 1, len(node)]
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start, end in zip(cuts[:-1], cuts[1:]):
-        for a in range(start, end, TOGETHER):
-            rows = order[a : min(a + TOGETHER, end)]
+        for rows in np.array_split(order[start:end], math.ceil((end - start) / TOGETHER)):
             if len(rows) < 2:
                 continue
             x = vectors[rows]
             square = np.einsum("ij,ij->i", x, x)
             distance = np.maximum(square[:, None] + square[None, :] - 2 * x @ x.T, 0)
             distance[node[rows][:, None] == node[rows][None, :]] = np.inf
-            if len(rows) > DEGREE + 1:  # a list has no room for more
-                distance = np.where(distance <= np.partition(distance, DEGREE - 1, axis=1)[:, DEGREE - 1 : DEGREE], distance, np.inf)
+            if len(rows) > DEGREE + 1:  # a list has no room for more, also of equal distance
+                np.put_along_axis(distance, np.argpartition(distance, DEGREE - 1, axis=1)[:, DEGREE:], np.inf, axis=1)
             i, j = np.nonzero(distance < worst[rows][:, None])
             found.append((node[rows[i]], node[rows[j]], distance[i, j]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -111,6 +111,14 @@ def _keep_nearest(lists: pa.Table, met: pa.Table) -> pa.Table:
     return pa.table({"node": node[order], "near": near[order], "distance": distance[order], "fresh": fresh[order].astype(np.int32)})
 
 
+def _random_places(open_: DataFrame, coded: DataFrame, count: int, number: int) -> DataFrame:
+    """``node`` and ``place``: the nodes of ``open_`` dealt out at random, each place with many other nodes."""
+    places = math.ceil(open_.count() / (TOGETHER // 4))
+    place = F.xxhash64(F.lit("random"), F.pmod(F.xxhash64("node", F.lit(number)), F.lit(places))).alias("place")
+    others = coded.where(F.pmod(F.xxhash64(F.lit(number), "node"), F.lit(count)) < places * (TOGETHER * 3 // 4))
+    return open_.select("node", place).unionByName(others.select("node", place))
+
+
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """``node``, ``near`` and squared ``distance``: about the DEGREE nearest of each node (node, vector)."""
     count = nodes.count()
@@ -135,17 +143,23 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
 
     members = coded.mapInArrow(cells, "place long, member long, code binary, scale double, worst double")
     lists = nodes.sparkSession.createDataFrame([], f"{_MET}, fresh int")
-    for number in range(MOST_ROUNDS + 1):
+    for number in itertools.count():
         met = members.groupBy(_bucket("place", buckets)).applyInArrow(_compare, _MET)
         lists = lists.groupBy(_bucket("node", buckets)).cogroup(met.groupBy(_bucket("node", buckets))).applyInArrow(_keep_nearest, f"{_MET}, fresh int")
         lists = stored(lists, f"neighbour-lists-{number}")
-        if (lists.agg(F.sum("fresh")).first()[0] or 0) < LEAST_CHANGE * count * DEGREE:
+        full = lists.groupBy("node").count().where(F.col("count") >= min(DEGREE, count - 1))
+        open_ = coded.select("node").join(full, "node", "left_anti") if count > 1 else coded.limit(0)
+        some_open = not open_.isEmpty()
+        if not some_open and (number >= MOST_ROUNDS or (lists.agg(F.sum("fresh")).first()[0] or 0) < LEAST_CHANGE * count * DEGREE):
             break
         # Around each node meet the node, those in its list and those that list it.
-        full = F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("distance")).alias("worst")
-        known = coded.join(lists.groupBy("node").agg(full), "node")
+        worst = F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("distance")).alias("worst")
+        known = coded.join(lists.groupBy("node").agg(worst), "node", "left").fillna(float("inf"), "worst")
         around = lists.select("node", F.col("near").alias("place")).unionByName(lists.select(F.col("near").alias("node"), F.col("node").alias("place")))
-        around = around.unionByName(coded.select("node", F.col("node").alias("place"))).distinct()
+        around = around.unionByName(coded.select("node", F.col("node").alias("place")))
+        if some_open:
+            around = around.unionByName(_random_places(open_, coded, count, number))
+        around = around.distinct()
         members = around.join(known, "node").select("place", F.col("node").alias("member"), "code", "scale", "worst")
     return lists.drop("fresh")
 

@@ -66,6 +66,16 @@ def test_few_or_no_vectors(spark):
     assert neighbours.nearest(few.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_outliers_beside_tight_clusters_have_neighbours(spark):
+    random_ = np.random.default_rng(16)
+    centres = random_.normal(size=(4, 16))
+    x = centres[random_.integers(4, size=1500)] + random_.normal(size=(1500, 16)) * 0.05
+    x[:6] = random_.normal(size=(6, 16)) * 50
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>")
+    found = neighbours.neighbour_graph(table).groupBy("node").count().collect()
+    assert {r["node"]: r["count"] for r in found} == dict.fromkeys(range(1500), neighbours.DEGREE)
+
+
 def test_article_text_of_unseen_layouts():
     labeller, chance = pages.trained_labeller(), np.random.default_rng(77)
     right = total = 0
