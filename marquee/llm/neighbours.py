@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import stored
+from marquee.llm.batches import sent_if_few, stored
 
 #: Neighbours kept per node, and nodes that a search keeps in view.
 DEGREE, WIDTH = 20, 200
@@ -111,6 +111,17 @@ def _keep_nearest(lists: pa.Table, met: pa.Table) -> pa.Table:
     return pa.table({"node": node[order], "near": near[order], "distance": distance[order], "fresh": fresh[order].astype(np.int32)})
 
 
+def _dealt(members: DataFrame, member: str, number: int) -> DataFrame:
+    """Replace each ``place`` of more than TOGETHER members by random ones of about that many.
+
+    So no task gets all members of a dense region, or of a node that very many others list.
+    """
+    crowded = sent_if_few(members.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > TOGETHER))
+    lot = F.pmod(F.xxhash64(member, "place", F.lit(number)), F.ceil(F.col("size") / TOGETHER))
+    place = F.when(F.col("size").isNull(), F.col("place")).otherwise(F.xxhash64("place", lot))
+    return members.join(crowded, "place", "left").withColumn("place", place).drop("size")
+
+
 def _random_places(open_: DataFrame, coded: DataFrame, count: int, number: int) -> DataFrame:
     """``node`` and ``place``: the nodes of ``open_`` dealt out at random, each place with many other nodes."""
     places = math.ceil(open_.count() / (TOGETHER // 4))
@@ -141,7 +152,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
                 place = pa.array(sides.astype(np.int64) * TABLES + table)
                 yield pa.RecordBatch.from_arrays([place, batch["node"], batch["code"], batch["scale"], pa.array(np.full(len(x), np.inf))], _MEMBER)
 
-    members = coded.mapInArrow(cells, "place long, member long, code binary, scale double, worst double")
+    members = _dealt(coded.mapInArrow(cells, "place long, member long, code binary, scale double, worst double"), "member", 0)
     lists = nodes.sparkSession.createDataFrame([], f"{_MET}, fresh int")
     for number in itertools.count():
         met = members.groupBy(_bucket("place", buckets)).applyInArrow(_compare, _MET)
@@ -159,7 +170,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         around = around.unionByName(coded.select("node", F.col("node").alias("place")))
         if some_open:
             around = around.unionByName(_random_places(open_, coded, count, number))
-        around = around.distinct()
+        around = _dealt(around.distinct(), "node", number + 1)
         members = around.join(known, "node").select("place", F.col("node").alias("member"), "code", "scale", "worst")
     return lists.drop("fresh")
 

@@ -76,6 +76,12 @@ def test_outliers_beside_tight_clusters_have_neighbours(spark):
     assert {r["node"]: r["count"] for r in found} == dict.fromkeys(range(1500), neighbours.DEGREE)
 
 
+def test_members_of_a_crowded_place_are_dealt_out(spark):
+    members = spark.range(20_000).select(F.when(F.col("id") < 19_900, 1).otherwise(F.col("id")).cast("long").alias("place"), F.col("id").alias("member"))
+    sizes = [r["count"] for r in neighbours._dealt(members, "member", 0).groupBy("place").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 2 * neighbours.TOGETHER and sizes.count(1) == 100
+
+
 def test_article_text_of_unseen_layouts():
     labeller, chance = pages.trained_labeller(), np.random.default_rng(77)
     right = total = 0
