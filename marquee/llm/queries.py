@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fingerprints, licenses, near_duplicates, neighbours, packing, pages, quality, repeats, secrets
+from marquee.llm import (
+    alignment, bpe, fingerprints, licenses, middles, near_duplicates, neighbours, packing, pages, quality, repeats, secrets, text_rules,
+)
 from marquee.llm.batches import documents
 
 #: Documents that score at least this count as good.
@@ -122,3 +124,31 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     found = pages.extract(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def cut_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle sample of every document and the text restored from it, as SHA-256 digests."""
+    samples = middles.fill_in_middle(documents(spark, data_dir).select("doc_id", "text"))
+    return middles.restore(samples.drop("text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def judge_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats of every document, and whether the quality rules keep it."""
+    return text_rules.judge(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in all of them."""
+    models = [alignment.read_model(n, tokenizer_dir) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(documents(spark, data_dir).select("doc_id", "text"), *models)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "links")
+    return alignment.rate_links(counted).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
