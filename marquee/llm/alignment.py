@@ -9,8 +9,11 @@ needed to carry embeddings or distilled probabilities from one model to another.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,81 +22,112 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marquee.llm.batches import by_text_size, stored, with_columns, with_fields
+from marquee.llm.batches import by_text_size, segments, stored, with_columns, with_fields
+from marquee.llm.bpe import BytePairCoder
 
 #: Bytes of text aligned together, and links that one block of documents holds.
 ALIGNED_TOGETHER = 2_000_000
 BLOCK_LINKS = 1_000_000
+#: Distinct words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
 
 _LINKS = "array<struct<a:int,b:int,times:int>>"
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for."""
-    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b != 0xAD]
-    hidden = sorted(set(range(256)) - set(shown))
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
-    """The bytes of each token id, their lengths, and how the ids are written in a list."""
+    """A tokenizer that encodes each distinct word once, as most words of a corpus recur.
+
+    ``tokens`` has the bytes of each id, ``sizes`` their lengths, ``written`` the id with the sign that may
+    follow it in a list. Subclasses cut texts into words that no token crosses, and encode words.
+    """
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.written = np.array([f"{i}{end}" for end in ",|;" for i in range(len(tokens))], object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids, self.starts, self.counts, self.altered = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def split(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each has."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """The ids of a space and each text; None where the tokens' bytes aren't those of the text."""
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.forget()
+        known, number = len(self.numbers), self.numbers.__getitem__
+        words = [np.fromiter(map(number, self.split(f" {t}")), np.int32) for t in texts]
+        if new := list(islice(self.numbers, known, None)):
+            ids, counts = self.encode_words(new)
+            ends = np.cumsum(counts).tolist()
+            name = list(map(self.tokens.__getitem__, ids.tolist()))
+            altered = [b"".join(name[a:b]) != w.encode() for w, a, b in zip(new, [0, *ends], ends)]
+            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
+            self.ids, self.counts, self.altered = np.r_[self.ids, ids], np.r_[self.counts, counts], np.r_[self.altered, altered]
+        return [None if self.altered[w].any() else segments(self.ids, self.starts[w], self.counts[w]) for w in words]
 
 
 class BytePieces(Vocabulary):
     """A byte-level BPE tokenizer in the JSON format of ``tokenizers``; special tokens are plain text to it."""
 
     def __init__(self, content: bytes):
-        import tokenizers
-
-        self.coder = tokenizers.Tokenizer.from_str(content.decode())
-        self.coder.encode_special_tokens = True
-        letters = byte_letters()
-        names = [self.coder.id_to_token(i) or "" for i in range(self.coder.get_vocab_size())]
-        super().__init__([bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
+        self.coder = BytePairCoder(content.decode())
+        self.split = self.coder.words.findall
+        super().__init__(self.coder.token_bytes)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.coder.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.coder.merge([w.encode() for w in words])
 
 
 class SentencePieces(Vocabulary):
-    """A ``sentencepiece`` model, which puts a space before the text by itself."""
+    """A ``sentencepiece`` model, which puts a space before each text by itself."""
 
     def __init__(self, content: bytes):
         import sentencepiece
 
         self.coder = sentencepiece.SentencePieceProcessor(model_proto=content)
-        ids = range(self.coder.get_piece_size())
-        name = self.coder.id_to_piece
-        super().__init__([bytes([int(name(i)[3:5], 16)]) if self.coder.is_byte(i) else name(i).replace("▁", " ").encode() for i in ids])
+        names = [self.coder.id_to_piece(i) for i in range(self.coder.get_piece_size())]
+        if any(re.search("[^▁]▁", n) for n in names):
+            raise ValueError("the model has pieces that go on into the next word")
+        self.split = re.compile(" +[^ ]*").findall
+        self.space = self.coder.piece_to_id("▁")
+        super().__init__([bytes([int(n[3:5], 16)]) if self.coder.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.coder.encode(texts, num_threads=1)
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x if w != " " else [self.space] for w, x in zip(words, self.coder.encode([w[1:] for w in words], num_threads=1))]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(x) for x in ids], np.int64)
 
 
 @lru_cache(maxsize=1)
 def _vocabularies(byte_pieces: bytes, sentence_pieces: bytes) -> tuple[Vocabulary, Vocabulary]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     return BytePieces(byte_pieces), SentencePieces(sentence_pieces)
 
 
-def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(one: np.ndarray, other: np.ndarray, sizes: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The places in two ascending lists that hold the same value.
 
     Each value of the shorter list is looked up in the longer one: from where it would stand if both were
-    even, steps that double lead past it on either side, and halving finds it between them.
+    even, steps that double lead past it on either side, and halving finds it between them. ``sizes``
+    gives the lengths of parts that begin and end at the same values, where the lists are known to have such.
     """
     if len(one) > len(other):
-        return common_ends(other, one)[::-1]
+        return common_ends(other, one, sizes and sizes[::-1])[::-1]
     if not len(one):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     top = len(other) - 1
-    low = np.arange(len(one)) * len(other) // len(one)
+    here, there = sizes or (np.array([len(one)]), np.array([len(other)]))
+    slope, first = there / here, np.cumsum(there) - there
+    low = (np.repeat(first - slope * (np.cumsum(here) - here), here) + np.arange(len(one)) * np.repeat(slope, here)).astype(np.int64)
+    low = np.clip(low, 0, top)
     high = low.copy()
     for bound, beyond, way in ((low, np.greater, -1), (high, np.less, 1)):
         left, step = np.flatnonzero(beyond(other[bound], one)), 1
@@ -152,14 +186,13 @@ def _written(groups_a: np.ndarray, a: np.ndarray, groups_b: np.ndarray, b: np.nd
 def align_texts(texts: list[str | None], one: Vocabulary, other: Vocabulary) -> dict[str, pa.Array]:
     """The columns that ``align`` adds, for some texts."""
     filled = [i for i, t in enumerate(texts) if t]
-    ids = [v.encode([texts[i] for i in filled]) for v in (one, other)]
-    whole = [f" {texts[i]}".encode() for i in filled]
-    same = [all(b"".join(map(v.tokens.__getitem__, x)) == w for v, x in zip((one, other), pair)) for w, *pair in zip(whole, *ids)]
-    number = np.array([i for i, s in zip(filled, same) if s], np.int64)
-    sizes = [np.array([len(x) for x, s in zip(side, same) if s], np.int64) for side in ids]
-    a, b = (np.fromiter((i for x, s in zip(side, same) if s for i in x), np.int64, int(n.sum())) for side, n in zip(ids, sizes))
+    coded = zip(filled, *(v.encode([texts[i] for i in filled]) for v in (one, other)))
+    kept = [row for row in coded if row[1] is not None and row[2] is not None]
+    number = np.array([row[0] for row in kept], np.int64)
+    sizes = tuple(np.array([len(row[k]) for row in kept], np.int64) for k in (1, 2))
+    a, b = (np.concatenate([np.empty(0, np.int64), *(row[k] for row in kept)]) for k in (1, 2))
     # Both sides add up to the same bytes, so the texts can be aligned as one.
-    at_a, at_b = common_ends(np.cumsum(one.sizes[a]), np.cumsum(other.sizes[b]))
+    at_a, at_b = common_ends(np.cumsum(one.sizes[a]), np.cumsum(other.sizes[b]), sizes)
     tokens_a, tokens_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
     groups_a, groups_b = np.repeat(np.arange(len(at_a)), tokens_a), np.repeat(np.arange(len(at_b)), tokens_b)
     text = number[np.searchsorted(np.cumsum(sizes[0]), at_a, side="right")] if len(number) else np.empty(0, np.int64)

@@ -10,7 +10,7 @@ import numpy as np
 import sentencepiece
 import tokenizers
 
-from marquee.llm import alignment
+from marquee.llm import alignment, bpe
 from tests.llm.helpers import documents
 
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -20,7 +20,7 @@ def plain_groups(texts: list[str | None]) -> list[list[tuple[list[int], list[int
     one = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
     one.encode_special_tokens = True
     other = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], FILES[1]))
-    letters, out = alignment.byte_letters(), []
+    letters, out = bpe._byte_letters(), []
     for text in texts:
         groups, whole = [], f" {text}".encode()
         a = one.encode(f" {text}", add_special_tokens=False).ids if text else []
