@@ -2,10 +2,10 @@
 
 Landed lines (line_id, line, landed_at) arrive roughly in landed_at order; a line may be
 delivered twice as an identical row, in the same micro-batch or much later. Every job parses lines
-with the batch parser and keeps the ids it has taken in by the day they landed. A line counts only if
-no other micro-batch has stored its id under its day; copies carry the same day, so only the days of
-the new lines are looked up, and no line is ever too late. Restarting a job from its checkpoint
-neither loses nor repeats a line.
+with the batch parser and keeps those it has taken in, sorted by the time they landed. A line counts only
+if no other micro-batch has stored its id. Copies landed at the same time, so only stored lines from the
+span of the new ones are looked up: the statistics of the sorted files rule out the others. No line
+is ever too late. Restarting a job from its checkpoint neither loses nor repeats a line.
 
 The ``*_query`` functions start a query and return the running ``StreamingQuery``: with
 ``available_now`` it processes what has landed and stops, otherwise it keeps running on a
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators import ratings as rt
 from marquee.operators.tables import merge_latest, read_current
 from marquee.session import fresh_path
-from marquee.streaming.sinks import read_batches, source_glob, write_batch
+from marquee.streaming.sinks import read_batch, read_batches, source_glob, write_batch
 
 LANDED_SCHEMA = "line_id bigint, line string, landed_at timestamp"
 RATING_SCHEMA = (
@@ -33,7 +33,7 @@ HOURLY_SCHEMA = "hour timestamp, user_id int, n bigint"
 LATEST_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, line_id bigint"
 TAKEN_SCHEMA = (
     "line_id bigint, user_id int, movie_id int, rating double, rated_at timestamp, landed_at timestamp, "
-    "line string, reason string, batch bigint, landed_day int"
+    "line string, reason string, landed_us bigint"
 )
 
 # A rating is late when it lands more than this long after it was made.
@@ -51,18 +51,23 @@ def landed_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
 def take_new_lines(batch: DataFrame, taken_dir: str, batch_id: int) -> DataFrame:
     """Store and return the parsed lines of a micro-batch that no other micro-batch has taken in.
 
-    The lines lie under ``taken_dir`` by micro-batch and landing day. A replayed micro-batch replaces
-    what it stored before.
+    The lines lie under ``taken_dir`` by micro-batch, in files sorted by landing time. A replayed
+    micro-batch replaces what it stored before.
     """
     spark = batch.sparkSession
-    day = F.coalesce(F.floor(F.unix_micros("landed_at") / 86_400_000_000), F.lit(-1)).cast("int")
-    lines = rt.parse_rating_lines(batch.dropDuplicates(["line_id"])).withColumn("landed_day", day).persist()
-    days = [r["landed_day"] for r in lines.select("landed_day").distinct().collect()]
-    taken = read_batches(spark, taken_dir, TAKEN_SCHEMA, keep_batch=True)
-    taken = taken.where((F.col("batch") != batch_id) & F.col("landed_day").isin(days)).select("line_id", "landed_day")
-    write_batch(lines.join(taken, ["line_id", "landed_day"], "left_anti"), taken_dir, batch_id, "landed_day")
+    # A number, as files keep no statistics for timestamps; lines without a time share one value.
+    landed = F.coalesce(F.unix_micros("landed_at"), F.lit(-1)).alias("landed_us")
+    lines = rt.parse_rating_lines(batch.dropDuplicates(["line_id"])).select("*", landed).persist()
+    first, last = lines.agg(F.min("landed_us"), F.max("landed_us")).first()
+    if first is not None:
+        taken = read_batches(spark, taken_dir, f"{TAKEN_SCHEMA}, batch bigint", keep_batch=True)
+        taken = taken.where((F.col("batch") != batch_id) & F.col("landed_us").between(first, last)).select("line_id")
+        new = lines.join(taken, "line_id", "left_anti")
+        write_batch(new.repartitionByRange("landed_us").sortWithinPartitions("landed_us"), taken_dir, batch_id)
+    else:
+        write_batch(lines, taken_dir, batch_id)
     lines.unpersist()
-    return read_batches(spark, taken_dir, TAKEN_SCHEMA, keep_batch=True).where(F.col("batch") == batch_id).drop("batch", "landed_day")
+    return read_batch(spark, taken_dir, batch_id, TAKEN_SCHEMA).drop("landed_us")
 
 
 def _start(lines: DataFrame, sink, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
