@@ -8,6 +8,7 @@ needed to carry embeddings or distilled probabilities from one model to another.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import defaultdict
@@ -23,73 +24,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.llm.batches import by_text_size, segments, stored, with_columns, with_fields
-from marquee.llm.bpe import BytePairCoder
 
 #: Bytes of text aligned together, and links that one block of documents holds.
-ALIGNED_TOGETHER = 2_000_000
-BLOCK_LINKS = 1_000_000
+ALIGNED_TOGETHER = 500_000
+BLOCK_LINKS = 500_000
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
+
+#: How a byte-level BPE cuts a text into words before merging.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: What no token of a sentencepiece model crosses: spaces and what follows them.
+SPACED = re.compile(" +[^ ]*")
 
 _LINKS = "array<struct<a:int,b:int,times:int>>"
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class Vocabulary:
-    """A tokenizer that encodes each distinct word once, as most words of a corpus recur.
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for."""
+    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b != 0xAD]
+    hidden = sorted(set(range(256)) - set(shown))
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    ``tokens`` has the bytes of each id, ``sizes`` their lengths, ``written`` the id with the sign that may
-    follow it in a list. Subclasses cut texts into words that no token crosses, and encode words.
-    """
+
+class Vocabulary:
+    """The bytes of each token id, their lengths, and the id with each sign that may follow it in a list."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.written = np.array([f"{i}{end}" for end in ",|;" for i in range(len(tokens))], object)
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: defaultdict[str, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.ids, self.starts, self.counts, self.altered = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-
-    def split(self, text: str) -> list[str]:
-        raise NotImplementedError
-
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after the other, and how many each has."""
-        raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[np.ndarray | None]:
         """The ids of a space and each text; None where the tokens' bytes aren't those of the text."""
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self.forget()
-        known, number = len(self.numbers), self.numbers.__getitem__
-        words = [np.fromiter(map(number, self.split(f" {t}")), np.int32) for t in texts]
-        if new := list(islice(self.numbers, known, None)):
-            ids, counts = self.encode_words(new)
-            ends = np.cumsum(counts).tolist()
-            name = list(map(self.tokens.__getitem__, ids.tolist()))
-            altered = [b"".join(name[a:b]) != w.encode() for w, a, b in zip(new, [0, *ends], ends)]
-            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
-            self.ids, self.counts, self.altered = np.r_[self.ids, ids], np.r_[self.counts, counts], np.r_[self.altered, altered]
-        return [None if self.altered[w].any() else segments(self.ids, self.starts[w], self.counts[w]) for w in words]
+        raise NotImplementedError
 
 
 class BytePieces(Vocabulary):
-    """A byte-level BPE tokenizer in the JSON format of ``tokenizers``; special tokens are plain text to it."""
+    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``; special tokens are plain text to it."""
 
     def __init__(self, content: bytes):
-        self.coder = BytePairCoder(content.decode())
-        self.split = self.coder.words.findall
-        super().__init__(self.coder.token_bytes)
+        import tiktoken
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.coder.merge([w.encode() for w in words])
+        spec, letters = json.loads(content), byte_letters()
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.coder = tiktoken.Encoding("byte pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        super().__init__(tokens)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        return [self.coder.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int32) for t in texts]
 
 
 class SentencePieces(Vocabulary):
-    """A ``sentencepiece`` model, which puts a space before each text by itself."""
+    """A ``sentencepiece`` model, which puts a space before each text by itself.
+
+    Each distinct word is encoded once and remembered, as most words of a corpus recur.
+    """
 
     def __init__(self, content: bytes):
         import sentencepiece
@@ -98,13 +92,31 @@ class SentencePieces(Vocabulary):
         names = [self.coder.id_to_piece(i) for i in range(self.coder.get_piece_size())]
         if any(re.search("[^▁]▁", n) for n in names):
             raise ValueError("the model has pieces that go on into the next word")
-        self.split = re.compile(" +[^ ]*").findall
         self.space = self.coder.piece_to_id("▁")
         super().__init__([bytes([int(n[3:5], 16)]) if self.coder.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+        self.forget()
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x if w != " " else [self.space] for w, x in zip(words, self.coder.encode([w[1:] for w in words], num_threads=1))]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(x) for x in ids], np.int64)
+    def forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids, self.starts, self.counts, self.altered = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def _learn(self, words: list[str]) -> None:
+        found = self.coder.encode([w[1:] for w in words], num_threads=1)
+        found = [x if w != " " else [self.space] for w, x in zip(words, found)]
+        altered = [b"".join(map(self.tokens.__getitem__, x)) != w.encode() for w, x in zip(words, found)]
+        ids, counts = np.fromiter(chain.from_iterable(found), np.int32), np.array([len(x) for x in found], np.int64)
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
+        self.ids, self.counts, self.altered = np.r_[self.ids, ids], np.r_[self.counts, counts], np.r_[self.altered, altered]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.forget()
+        known, number = len(self.numbers), self.numbers.__getitem__
+        words = [np.fromiter(map(number, SPACED.findall(f" {t}")), np.int32) for t in texts]
+        if new := list(islice(self.numbers, known, None)):
+            self._learn(new)
+        return [None if self.altered[w].any() else segments(self.ids, self.starts[w], self.counts[w]) for w in words]
 
 
 @lru_cache(maxsize=1)
