@@ -89,6 +89,37 @@ def test_later_copies_of_a_passage_go(spark):
     assert repeats.remove_repeats(documents(spark, {})).count() == 0
 
 
+def test_repeated_lines_go_however_short(spark):
+    notice = "Share  this page with friends."
+    long = " ".join(f"long{i}" for i in range(40))
+    texts = {
+        1: f"{notice}\nOwn words of one.\nBye now",
+        2: f"First words of two.\n{notice.upper()} \nOwn {long} two.\nBye now",
+        3: f"x\n{notice}\n{notice}\nOther {long} three.\nshare this page with friends.",
+        4: f"{notice}",
+        5: "\n\n",
+    }
+    found = by_id(repeats.remove_repeats(documents(spark, texts)))
+    assert {i: r.text for i, r in found.items()} == {
+        1: texts[1], 2: f"First words of two.\nOwn {long} two.\nBye now", 3: "x\nOther three.\n", 4: "", 5: "\n\n",
+    }
+    for i, r in found.items():
+        assert repeats._without(texts[i], [(p.start, p.end) for p in r.removed]) == r.text
+
+
+def test_places_of_two_removals_join():
+    chance = random.Random(16)
+    for _ in range(300):
+        text = [*range(40)]
+        cuts = lambda n: [(a, b) for a, b in zip(*[iter(sorted(chance.sample(range(n + 1), 2 * min(3, n // 4))))] * 2)]
+        first = cuts(len(text))
+        left = [x for x in text if not any(a <= x < b for a, b in first)]
+        then = cuts(len(left))
+        gone = set(text) - {x for i, x in enumerate(left) if not any(a <= i < b for a, b in then)}
+        joined = repeats.joined_places(first, then)
+        assert {x for a, b in joined for x in range(a, b)} == gone and sum(b - a for a, b in joined) == len(gone)
+
+
 def test_repeated_rows_stay(spark):
     found = repeats.remove_repeats(documents(spark, [(1, PASSAGE), (1, PASSAGE), (None, "x")])).collect()
     assert sorted(r.text for r in found) == sorted([PASSAGE, PASSAGE, "x"])
