@@ -65,6 +65,25 @@ def retrain_with_user(ratings: DataFrame, new_ratings: DataFrame, **params) -> A
     return train_als(append_ratings(ratings, new_ratings), **params)
 
 
+def prediction_errors(model: ALSModel, rows: DataFrame, mean: float) -> DataFrame:
+    """One row (predicted, train_rmse, rmse, baseline_rmse) over ``rows`` (user_id, movie_id, rating, test).
+
+    Only rows whose user and movie the model knows are predicted. ``rmse`` and ``baseline_rmse``, the error
+    of always guessing ``mean``, are over the test rows; they are null without any.
+    """
+    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").cast("array<double>").alias("u"))
+    movies = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").cast("array<double>").alias("v"))
+    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    known = rows.join(movies, "movie_id").join(users, "user_id").select("test", "rating", (dot - F.col("rating")).alias("error"))
+    root_mean = lambda error, rows: F.sqrt(F.avg(F.when(rows, error * error)))
+    return known.agg(
+        F.count_if("test").alias("predicted"),
+        root_mean(F.col("error"), ~F.col("test")).alias("train_rmse"),
+        root_mean(F.col("error"), F.col("test")).alias("rmse"),
+        root_mean(F.col("rating") - mean, F.col("test")).alias("baseline_rmse"),
+    )
+
+
 def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
     """(user_id, rank, movie_id, score) for the given users' top ``n`` movies.
 

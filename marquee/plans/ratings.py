@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt
 from marquee.operators import recommend as rec
+from marquee.operators.order import with_ranks
 from marquee.session import ensure_checkpoint_dir, fresh_path
 from marquee.sources.files import read_table
 from marquee.sources.sinks import delimited_line, store_table, write_quarantine, write_text_lines
@@ -209,3 +210,40 @@ def similar_users(
     model = rec.retrain_with_user(_training_ratings(spark, data_dir, out_dir), profiles)
     alike = rec.most_alike(model.userFactors, chosen.select(F.col("user_id").alias("id")), k)
     return alike.select(F.col("id").alias("user_id"), "rank", "other_id", "score")
+
+
+#: Of the ratings with a time, one in so many is kept out of training: the latest ones.
+TEST_SHARE = 5
+
+
+def split_by_time(ratings: DataFrame) -> DataFrame:
+    """(user_id, movie_id, rating, test): the latest fifth of the ratings that have a time is the test part.
+
+    Ratings of the same moment are ordered by line_id.
+    """
+    timed = with_ranks(ratings.where(F.col("rated_at").isNotNull()), ["rated_at", "line_id"])
+    n = timed.count()
+    columns = ["user_id", "movie_id", "rating"]
+    timed = timed.select(*columns, (F.col("rank") > n - n // TEST_SHARE).alias("test"))
+    return timed.unionByName(ratings.where(F.col("rated_at").isNull()).select(*columns, F.lit(False).alias("test")))
+
+
+def evaluate_recommender(
+    spark: SparkSession, data_dir: str, regularizations: tuple[float, ...] = (0.01, 0.1, 1.0), out_dir: str | None = None
+) -> DataFrame:
+    """How well the recommender predicts later ratings that it hasn't seen, per regularization.
+
+    Each model learns from the earlier ratings only. Its error on the later ones stands beside that of
+    always guessing the mean, and beside its error on the ratings it learnt from.
+    """
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or fresh_path(spark, "evaluate_recommender")
+    rows = store_table(split_by_time(ratings_table(spark, data_dir)), f"{out_dir}/split")
+    parts = rows.agg(F.count_if(~F.col("test")).alias("train"), F.count_if("test").alias("test"), F.avg(F.when(~F.col("test"), F.col("rating"))).alias("mean")).first()
+    found = spark.createDataFrame([], "regularization double, train_rows long, test_rows long, predicted long, train_rmse double, rmse double, baseline_rmse double")
+    for regularization in regularizations if parts["train"] else ():
+        model = rec.train_als(rows.where(~F.col("test")), reg_param=regularization)
+        errors = rec.prediction_errors(model, rows, parts["mean"])
+        sizes = [F.lit(float(regularization)).alias("regularization"), F.lit(parts["train"]).cast("long").alias("train_rows"), F.lit(parts["test"]).cast("long").alias("test_rows")]
+        found = found.unionByName(errors.select(*sizes, "predicted", "train_rmse", "rmse", "baseline_rmse"))
+    return store_table(found, f"{out_dir}/errors")
