@@ -1,16 +1,21 @@
 """Recommendations with explicit-feedback alternating least squares (MLlib's ALS).
 
 The model is trained on (user_id, movie_id, rating) rows. A new user is served by appending
-their taste profile to the ratings and retraining, not by folding in. Top-n lists take the
+their taste profile to the ratings and retraining, or at once from a stored model by ``fold_in``. Top-n lists take the
 largest factor dot products; already rated movies stay eligible unless excluded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.best_products import best_products
 
 RANK = 10
 MAX_ITER = 10
@@ -100,13 +105,34 @@ def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
 
 def recommend_all(model: ALSModel, n: int = 5) -> DataFrame:
     """Top ``n`` movies for every trained user."""
-    recs = model.recommendForAllUsers(n)
-    return recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id",
-        (F.col("pos") + 1).alias("rank"),
-        F.col("rec.movie_id").alias("movie_id"),
-        F.col("rec.rating").alias("score"),
-    )
+    return best_products(model.userFactors, model.itemFactors, n)
+
+
+def fold_in(entries: DataFrame, movies: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
+    """(id, features) of users who weren't in the training, from their ``entries`` (user_id, movie_id, rating).
+
+    ``movies`` (id, features) stays as it is: each user's vector is the least-squares solution that training
+    would give it next to these movies. The sums of a user's equations are added up before the shuffle, so
+    only one row per user, of a fixed size, is solved. Users without a known movie give no row.
+    """
+    rank = len(movies.select("features").first()["features"]) if not movies.isEmpty() else 0
+    rated = entries.join(movies.select(F.col("id").alias("movie_id"), F.col("features").cast("array<double>").alias("v")), "movie_id")
+    at = lambda i: F.col("v")[i]
+    pairs = [(i, j) for i in range(rank) for j in range(i + 1)]
+    sums = [F.sum(at(i) * at(j)) for i, j in pairs] + [F.sum(at(i) * F.col("rating")) for i in range(rank)]
+    equations = rated.groupBy("user_id").agg(F.count("*").alias("n"), F.array(*sums).cast("array<double>").alias("sums"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            solved = []
+            for n, values in zip(batch["n"].to_pylist(), batch["sums"].to_pylist()):
+                square = np.zeros((rank, rank))
+                for (i, j), value in zip(pairs, values):
+                    square[i, j] = square[j, i] = value
+                solved.append(np.linalg.solve(square + reg_param * n * np.eye(rank), values[len(pairs) :]).tolist())
+            yield pa.RecordBatch.from_arrays([batch["user_id"], pa.array(solved, pa.list_(pa.float32()))], ["id", "features"])
+
+    return equations.mapInArrow(run, "id int, features array<float>")
 
 
 def recommend_unseen(model: ALSModel, user_id: int, seen: DataFrame, n: int = 5) -> DataFrame:

@@ -124,16 +124,15 @@ def clean_plot_list(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _clean_and_store(parsed_plots(spark, data_dir), "record_id", out_dir, line)
 
 
+def _catalog_lists(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, str]]:
+    """The parsed lists that make up the catalog, each with its id column."""
+    people = {t: (parsed_people(spark, data_dir, t), "record_id") for t in (ACTOR_RECORDS, ACTRESS_RECORDS)}
+    return {GENRE_LINES: (parsed_genres(spark, data_dir), "line_id")} | people
+
+
 def malformed_list_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected genre line, person record and plot record with its first failing reason."""
-    return cl.malformed_records(
-        {
-            GENRE_LINES: (parsed_genres(spark, data_dir), "line_id"),
-            ACTOR_RECORDS: (parsed_people(spark, data_dir, ACTOR_RECORDS), "record_id"),
-            ACTRESS_RECORDS: (parsed_people(spark, data_dir, ACTRESS_RECORDS), "record_id"),
-            PLOT_RECORDS: (parsed_plots(spark, data_dir), "record_id"),
-        }
-    )
+    return cl.malformed_records(_catalog_lists(spark, data_dir) | {PLOT_RECORDS: (parsed_plots(spark, data_dir), "record_id")})
 
 
 def merged_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +144,15 @@ def merged_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the catalog from the three lists, store it as nested Parquet and read it back."""
+    """Build the catalog from the three lists, store it as nested Parquet and read it back.
+
+    The rows that its lists reject, with the reasons, are stored beside it in a folder named like it with
+    ``_rejects`` at the end.
+    """
     out_dir = out_dir or fresh_path(spark, "group_catalog")
+    sources = [table_path(data_dir, t) for t in (GENRE_LINES, ACTOR_RECORDS, ACTRESS_RECORDS)]
+    rejects = stored_once(spark, sources, "catalog_rejects", lambda: cl.malformed_records(_catalog_lists(spark, data_dir)))
+    write_quarantine(rejects, f"{out_dir.rstrip('/')}_rejects")
     return store_table(catalog(spark, data_dir), out_dir)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt
 from marquee.operators import recommend as rec
+from marquee.operators.best_products import best_products
 from marquee.operators.order import with_ranks
 from marquee.session import ensure_checkpoint_dir, fresh_path
-from marquee.sources.files import read_table
-from marquee.sources.sinks import delimited_line, store_table, write_quarantine, write_text_lines
+from marquee.sources.files import read_table, table_path
+from marquee.sources.sinks import delimited_line, store_table, stored_once, write_quarantine, write_text_lines
 
 RATING_ROWS = "rating_rows"
 MOVIE_ROWS = "movie_rows"
@@ -247,3 +248,25 @@ def evaluate_recommender(
         sizes = [F.lit(float(regularization)).alias("regularization"), F.lit(parts["train"]).cast("long").alias("train_rows"), F.lit(parts["test"]).cast("long").alias("test_rows")]
         found = found.unionByName(errors.select(*sizes, "predicted", "train_rmse", "rmse", "baseline_rmse"))
     return store_table(found, f"{out_dir}/errors")
+
+
+def stored_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor table of the recommender (side, id, features), trained once per version of the ratings."""
+    ensure_checkpoint_dir(spark)
+    build = lambda: rec.factor_table(rec.train_als(_training_ratings(spark, data_dir, fresh_path(spark, "recommender"))))
+    return stored_once(spark, [table_path(data_dir, RATING_ROWS)], "recommender", build)
+
+
+def recommend_from_stored_model(spark: SparkSession, data_dir: str, users: list[int] | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` best movies for new users (default: all with a taste profile), without training again.
+
+    Each user's vector is solved from their own ratings against the stored movies, so one user's
+    answer doesn't depend on the others. Movies the user has rated may be among them.
+    """
+    movies = stored_recommender(spark, data_dir).where("side = 'item'").select("id", "features")
+    chosen = _chosen(spark, data_dir, "user_id", users)
+    finite = ~F.isnan("rating") & (F.abs("rating") < float("inf"))
+    entries = read_table(spark, data_dir, TASTE_PROFILES).where(finite).join(chosen, "user_id", "left_semi")
+    best = best_products(rec.fold_in(entries.select("user_id", "movie_id", "rating"), movies), movies, k)
+    titles = load_movie_titles(spark, data_dir).groupBy("movie_id").agg(F.min_by("title", "line_id").alias("title"))
+    return best.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")

@@ -47,12 +47,16 @@ def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists")
     rejects.write.mode(mode).parquet(path)
 
 
+#: Bumped whenever a parser or the layout of a stored table changes, so that older tables aren't read again.
+STORED_FORMAT = 2
+
+
 def stored_once(spark: SparkSession, sources: list[str], name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table that ``build`` derives from the files ``sources``, built once per version of them.
 
     It is kept under the shared folder; a source that is rewritten gives a new table.
     """
-    key = "|".join(f"{s}|{input_version(spark, s)}" for s in sources)
+    key = f"{STORED_FORMAT}|" + "|".join(f"{s}|{input_version(spark, s)}" for s in sources)
     home = f"{shared_root(spark)}/marquee/{name}/{hashlib.sha1(key.encode()).hexdigest()}"
     done = completed_build(spark, home)
     if done is None:

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from marquee.operators import genres
+from marquee.operators import best_products, genres
 from marquee.operators import recommend as rec
 from marquee.operators.order import with_ranks
 from marquee.plans import discovery, ratings
@@ -111,3 +111,48 @@ def test_hit_rates_tell_whether_words_help(spark):
     )
     found = {r.weight: (r.plots, r.hits) for r in rates.collect()}
     assert found == {0.0: (23, sum(r % 3 > 0 for r in range(0, 90, 4))), 1.0: (23, 23)}
+
+
+def test_best_products_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(best_products, "BLOCK_MOVIES", 150)
+    chance = np.random.default_rng(5)
+    movies = chance.normal(size=(700, 4)) * chance.pareto(2, (700, 1))
+    movies[100:110] = movies[3]  # equal vectors: ties
+    users = np.vstack([chance.normal(size=(40, 4)), np.zeros((1, 4))])
+    table = lambda rows: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows.astype(np.float32))], "id int, features array<float>")
+    found = best_products.best_products(table(users), table(movies), 5).collect()
+    products = users.astype(np.float32) @ movies.astype(np.float32).T
+    for user, row in enumerate(products):
+        mine = sorted((r["rank"], r.movie_id, r.score) for r in found if r.user_id == user)
+        order = np.lexsort([np.arange(len(row)), -np.round(row, 4)])[:5]
+        assert [r for r, _, _ in mine] == [1, 2, 3, 4, 5]
+        assert np.allclose([s for _, _, s in mine], row[order], atol=1e-4)
+        assert not user == 40 or [m for _, m, _ in mine] == [0, 1, 2, 3, 4]
+    few = best_products.best_products(table(users), table(movies[:3]), 5)
+    assert few.count() == 3 * len(users)
+
+
+def test_a_new_user_gets_the_vector_that_training_would_give(spark):
+    ensure_checkpoint_dir(spark)
+    chance = random.Random(6)
+    rows = [(u, m, float(chance.randrange(1, 6))) for u in range(40) for m in range(25) if chance.random() < 0.6]
+    ratings_of = lambda rows: spark.createDataFrame(rows, "user_id int, movie_id int, rating double")
+    model = rec.train_als(ratings_of(rows))
+    new = [(1000 + u, m, x) for u, m, x in rows if u < 5] + [(1000, 999, 5.0), (2000, 999, 5.0)]
+    found = {r.id: np.array(r.features) for r in rec.fold_in(ratings_of(new), model.itemFactors).collect()}
+    trained = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, float) for r in model.itemFactors.collect()}
+    assert found.keys() == {1000 + u for u in range(5)}
+    for u in range(5):
+        v, x = np.array([items[m] for a, m, _ in rows if a == u]), np.array([x for a, _, x in rows if a == u])
+        want = np.linalg.solve(v.T @ v + 0.01 * len(x) * np.eye(10), v.T @ x)
+        assert np.allclose(found[1000 + u], want, rtol=1e-4, atol=1e-5) and np.allclose(v @ trained[u], v @ want, rtol=1e-2, atol=1e-2)
+
+
+def test_new_users_are_answered_one_by_one(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    together = ratings.recommend_from_stored_model(spark, data_dir).collect()
+    user = together[0].user_id
+    alone = ratings.recommend_from_stored_model(spark, data_dir, [user]).collect()
+    places = lambda rows: {r["rank"]: (r.movie_id, r.title, round(r.score, 4)) for r in rows if r.user_id == user}
+    assert places(alone) == places(together) and len(alone) == len(places(alone)) == 5

@@ -8,6 +8,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import cleaning as cl
 from marquee.operators.cleaning import title_release_years
 from marquee.operators.skew import salted_join
+from marquee.plans import lists
 
 MOVIE_LINES = [
     "Night Harbor (1980)\t\t1980",
@@ -174,3 +175,10 @@ def test_release_year_comes_from_the_first_bracket(spark):
     lines = ['"Show" (????) {Ep (2005)}\t2005', "Film (1999/II)\t1999", "Film (2001)"]
     rows = title_release_years(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
     assert [(r.title_key, r.years) for r in rows] == [("Film", [1999, 2001])]
+
+
+def test_catalog_job_keeps_what_its_lists_reject(spark, data_root, scratch_dir):
+    catalog = lists.group_catalog(spark, f"{data_root}/sf0.001", f"{scratch_dir}/catalog")
+    found = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/catalog_rejects").collect()}
+    want = {tuple(r) for r in lists.malformed_list_records(spark, f"{data_root}/sf0.001").collect()}
+    assert found == {r for r in want if r[0] != lists.PLOT_RECORDS} and found and catalog.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt
 from marquee.operators import recommend as rec
-from marquee.operators.tables import merge_latest
+from marquee.operators.tables import _published, merge_latest
 
 MOVIE_LINES = [
     "movieId,title,genres",
@@ -116,6 +116,20 @@ def test_merge_goes_ahead_after_a_failed_one(spark, scratch_dir):
     assert len(rows) == 201
 
 
+def test_small_merges_rewrite_little_and_runs_stay_few(spark, scratch_dir):
+    table, schema = f"{scratch_dir}/current", "user_id int, movie_id int, rating double, rated_at int, line_id long"
+    want, runs = {}, []
+    for step, n in enumerate([400, 3, 4, 1, 90, 2, 0, 500]):
+        rows = [((step * 31 + i) % 450, i % 2, float(step), step % 5, 1000 * step + i) for i in range(n)]
+        for user, movie, rating, at, line in rows:
+            want[user, movie] = max(want.get((user, movie), (-1,)), (at, line, rating))
+        current = merge_latest(spark, spark.createDataFrame(rows, schema), table)
+        runs.append([r["rows"] for r in _published(spark, table)[1]])
+        assert {(r.user_id, r.movie_id): (r.rated_at, r.line_id, r.rating) for r in current.collect()} == want
+    assert runs[1][0] == runs[3][0] == 400  # the large run isn't written again
+    assert len(runs[-1]) == 1 and max(map(len, runs)) <= 4
+
+
 def test_lines_that_only_look_like_ratings(spark):
     rows = parsed(spark, ["1,1,1e999,100", "1,2\n,3.0,100", "1,1,-1e999,5", "1,1,3.5,100\n"]).orderBy("line_id").collect()
     assert [r.reason for r in rows] == ["bad_rating", "bad_id", "bad_rating", None] and rows[3].rated_at is None

@@ -90,6 +90,18 @@ def test_lines_landing_days_out_of_order_are_kept(spark, scratch_dir):
     assert sorted((r.user_id, r.movie_id, r.rating) for r in rs.read_latest_ratings(spark, f"{out}/l").collect()) == [(1, 1, 2.0), (1, 2, 3.0), (2, 1, 1.0)]
 
 
+def test_lines_of_many_days_lie_in_few_sorted_files(spark, scratch_dir):
+    rows = [(i, f"{i},1,4.0,100", T0 + dt.timedelta(days=i * 7 % 1000)) for i in range(1000)] + [(5000, "1,1,1.0,5", None)]
+    lines = spark.createDataFrame(rows, rs.LANDED_SCHEMA)
+    assert rs.take_new_lines(lines.where("line_id % 2 = 0"), f"{scratch_dir}/lines", 0).count() == 501
+    assert rs.take_new_lines(lines, f"{scratch_dir}/lines", 1).count() == 500
+    files = spark.read.parquet(f"{scratch_dir}/lines").inputFiles()
+    assert len(files) <= 16
+    for file in files:
+        landed = [r.landed_us for r in spark.read.parquet(file).collect()]
+        assert landed == sorted(landed)
+
+
 def test_a_replayed_micro_batch_counts_once(spark, scratch_dir):
     lines = spark.createDataFrame([(1, "1,1,4.0,100", T0), (2, "2,1,4.0,100", T0)], rs.LANDED_SCHEMA)
     for batch_id, rows in ((0, lines), (0, lines), (1, lines)):
