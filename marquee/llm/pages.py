@@ -1,7 +1,7 @@
 """Main text of web pages: a recurrent network labels every block of a page as article or not.
 
-A page is read as its sequence of text blocks. A bidirectional LSTM sees, for each block, the tags and
-class names above it and its hashed words, and so judges a block by all that stands before and after.
+A page is read as its sequence of text blocks. A bidirectional LSTM sees, for each block, the path of
+tags and class names above it and its hashed words, and so judges a block by all that stands before and after.
 It is trained on page layouts generated here, whose blocks are known to be article text or not.
 """
 
@@ -21,13 +21,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.llm.batches import by_text_size, with_columns, with_fields
 
-#: Buckets for the names above a block and for its words, and the cells of each direction.
-NAMES, WORDS, CELLS = 160, 12, 16
+#: Buckets for the names above a block, for each name with the one above it, and for the block's words.
+NAMES, STEPS, WORDS = 160, 96, 64
+#: Cells of each direction.
+CELLS = 16
 #: Generated pages and passes over them in training.
-LAYOUTS, PASSES = 900, 8
+LAYOUTS, PASSES = 1500, 8
+#: Blocks labelled together, those that fill up shorter pages included.
+LABELLED_TOGETHER = 8192
+
+WIDTH = NAMES + STEPS + WORDS + 2
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^>]*\Z", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements without an end tag; elements whose content is no text of the page; elements inside a line.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("script style template noscript title textarea iframe svg object".split())
@@ -87,8 +94,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                     break
                 if stack[i][0] in _SCOPES:
                     break
-        more = re.findall(r"[a-z]+", " ".join(map("".join, _NAMED.findall(m[3]))).lower()) if m[3] else ()
-        stack.append((tag, tuple(more)))
+        more = _NAME.findall(" ".join(map("".join, _NAMED.findall(m[3])))) if m[3] else ()
+        stack.append((tag, tuple(map(str.lower, more))))
     if at < len(page):
         add(page[at:])
     close()
@@ -101,8 +108,9 @@ def _bucket(word: str, buckets: int) -> int:
 
 @lru_cache(maxsize=50_000)
 def _names_vector(names: tuple[str, ...]) -> np.ndarray:
-    vector = np.zeros(NAMES, np.float32)
+    vector = np.zeros(NAMES + STEPS, np.float32)
     vector[[_bucket(n, NAMES) for n in names]] = 1
+    vector[[NAMES + _bucket(f"{a}>{b}", STEPS) for a, b in zip(names, names[1:])]] = 1
     return vector
 
 
@@ -112,12 +120,12 @@ def _word_bucket(word: str) -> int:
 
 
 def features(page: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
-    """One row per block: names above it, shares of hashed words, length, links."""
-    out = np.zeros((len(page), NAMES + WORDS + 2), np.float32)
+    """One row per block: names above it and their order, shares of hashed words, length, links."""
+    out = np.zeros((len(page), WIDTH), np.float32)
     for row, (names, text, linked) in zip(out, page):
         words = text.split(" ")
-        row[:NAMES] = _names_vector(names)
-        row[NAMES : NAMES + WORDS] = np.bincount(np.fromiter(map(_word_bucket, words), np.int64), minlength=WORDS) / len(words)
+        row[: NAMES + STEPS] = _names_vector(names)
+        row[NAMES + STEPS : -2] = np.bincount(np.fromiter(map(_word_bucket, words), np.int64), minlength=WORDS) / len(words)
         row[-2:] = min(np.log1p(len(words)) / 5, 1.5), linked
     return out
 
@@ -130,13 +138,13 @@ class Labeller:
     """A bidirectional LSTM with one output per block."""
 
     def __init__(self, seed: int = 1):
-        random, width = np.random.default_rng(seed), NAMES + WORDS + 2
+        random, width = np.random.default_rng(seed), WIDTH
         make = lambda *shape: random.normal(0, 0.15, shape).astype(np.float32)
         self.weights = [make(width, 4 * CELLS), make(CELLS, 4 * CELLS), make(4 * CELLS), make(width, 4 * CELLS), make(CELLS, 4 * CELLS), make(4 * CELLS), make(2 * CELLS + 1)]
 
     @staticmethod
-    def _walk(x: np.ndarray, there: np.ndarray, inner: np.ndarray, back: np.ndarray, bias: np.ndarray):
-        """States of one direction; where ``there`` is 0 (padding) a state stays as it was."""
+    def _walk(x: np.ndarray, there: np.ndarray, inner: np.ndarray, back: np.ndarray, bias: np.ndarray, training: bool):
+        """States of one direction, with all that led to them in training; where ``there`` is 0 (padding) a state stays as it was."""
         steps, pages = there.shape[:2]
         hidden, cell, kept = np.zeros((pages, CELLS), np.float32), np.zeros((pages, CELLS), np.float32), []
         given = x @ inner + bias
@@ -145,22 +153,22 @@ class Labeller:
             i, f, o = (_sigmoid(gates[:, k * CELLS : (k + 1) * CELLS]) for k in range(3))
             g = np.tanh(gates[:, 3 * CELLS :])
             new = f * cell + i * g
-            kept.append((hidden, cell, i, f, o, g, new))
+            before = (hidden, cell, i, f, o, g, new) if training else ()
             cell = np.where(there[t], new, cell)
             hidden = np.where(there[t], o * np.tanh(new), hidden)
-            kept[-1] += (hidden,)
+            kept.append((*before, hidden))
         return kept
 
-    def scores(self, x: np.ndarray, there: np.ndarray):
+    def scores(self, x: np.ndarray, there: np.ndarray, training: bool = False):
         """Probability that each block is article text; x and there are (blocks, pages, ...)."""
-        a = self._walk(x, there, *self.weights[:3])
-        b = self._walk(x[::-1], there[::-1], *self.weights[3:6])
+        a = self._walk(x, there, *self.weights[:3], training)
+        b = self._walk(x[::-1], there[::-1], *self.weights[3:6], training)
         both = np.concatenate([np.stack([s[-1] for s in a]), np.stack([s[-1] for s in b])[::-1], np.ones((*there.shape[:2], 1), np.float32)], 2)
         return _sigmoid(both @ self.weights[6]), both, a, b
 
     def slopes(self, x: np.ndarray, there: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
         """Slopes of the mean log loss."""
-        scores, both, a, b = self.scores(x, there)
+        scores, both, a, b = self.scores(x, there, training=True)
         error = (scores - truth) * there[:, :, 0] / there.sum()
         out = [np.tensordot(error, both, ([0, 1], [0, 1]))]
         above = error[:, :, None] * self.weights[6][:-1]
@@ -193,7 +201,7 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Class names of article bodies, and elements with class names that pages put around them.
-_BODIES = "article;main;article content;div content;div post;div entry content;div article body;section story;div text;main content;div post content;section article;div main;td content;div page body".split(";")
+_BODIES = "article;main;article content;div content;div post;div entry content;div article body;div body content;div parser output;section story;div text;main content;div post content;section article;div main;td content;div page body".split(";")
 _AROUND = (
     "nav;nav menu;header;header site;div header;div menu;div navigation;div navbar;div breadcrumb;div top bar;div cookie notice;div cookie banner;div notice;div alert;"
     "div ad;div ads;div advert;div advertisement;div banner;div sponsored;div promo;aside;aside sidebar;div sidebar;div widget;div related;div related posts;div share;"
@@ -214,14 +222,16 @@ def generated_page(random: np.random.Generator) -> str:
 
     def element(spec: str, content: str) -> str:
         tag, *names = spec.split()
-        joined = pick(["-", " ", "_"]).join(names)
+        joined = names[0] + "".join(map(str.capitalize, names[1:])) if names and random.random() < 0.15 else pick(["-", " ", "_"]).join(names)
         return f'<{tag} {pick(["class", "class", "id"])}="{joined}">{content}</{tag}>' if names else f"<{tag}>{content}</{tag}>"
 
+    unnamed = lambda: " ".join([pick(["div", "div", "section"]), *(word() for _ in range(random.integers(0, 3)))])  # names that mean nothing
+
     def other() -> str:
         text = lambda: pick([sentence(6), sentence(30), pick(_AROUND_WORDS) + " " + sentence(5), pick(_AROUND_WORDS)])
         kind = random.integers(5)
         if kind == 0:
-            return element(pick(_AROUND), "<ul>" + "".join(f"<li><a>{text()}</a></li>" for _ in range(random.integers(1, 9))) + "</ul>")
+            return element(unnamed() if random.random() < 0.2 else pick(_AROUND), "<ul>" + "".join(f"<li><a>{text()}</a></li>" for _ in range(random.integers(1, 9))) + "</ul>")
         if kind == 1:
             return element(pick(_AROUND), "".join(f"<p>{sentence(60)}</p>" for _ in range(random.integers(1, 4))))
         if kind == 2:
@@ -232,17 +242,31 @@ def generated_page(random: np.random.Generator) -> str:
         parts = [f"<{h}>{_MARK}{sentence(14)}</{h}>" for h in [pick(["h1", "h1", "h2"])] if random.random() < 0.9]
         for _ in range(random.integers(1, 14)):
             kind = random.random()
-            if kind < 0.82:
-                parts.append(f"<p>{_MARK}{sentence(pick([4, 20, 90]))}</p>")
-            elif kind < 0.87:
-                parts.append(f"<h2>{_MARK}{sentence(9)}</h2>")
-            elif kind < 0.91:
-                parts.append(pick(["<ul>{}</ul>", "<ol>{}</ol>"]).format("".join(f"<li>{_MARK}{sentence(12)}</li>" for _ in range(random.integers(1, 6)))))
-            elif kind < 0.94:
-                parts.append(f"<blockquote>{_MARK}{sentence(40)}</blockquote>")
+            marked = lambda tag, most: f"<{tag}>{_MARK}{sentence(most)}</{tag}>"
+            several = lambda make, most: "".join(make() for _ in range(random.integers(1, most)))
+            if kind < 0.70:
+                parts.append(marked("p", pick([4, 20, 90])))
+            elif kind < 0.76:
+                parts.append(marked(pick(["h2", "h3"]), 9))
+            elif kind < 0.80:
+                parts.append(pick(["<ul>{}</ul>", "<ol>{}</ol>"]).format(several(lambda: marked("li", 12), 6)))
+            elif kind < 0.84:
+                row = lambda: "<tr>" + several(lambda: marked(pick(["td", "td", "th"]), 4), 5) + "</tr>"
+                parts.append(f"<table>{several(row, 6)}</table>")
+            elif kind < 0.88:
+                parts.append(pick([marked("pre", 30), f"<pre><code>{_MARK}{sentence(20)}</code></pre>", f"<dl>{marked('dt', 3)}{marked('dd', 20)}</dl>"]))
+            elif kind < 0.90:
+                parts.append(f"<figure><img src=x>{marked('figcaption', 12)}</figure>")
+            elif kind < 0.92:
+                parts.append(element(unnamed(), several(lambda: marked("p", 40), 4)))
+            elif kind < 0.95:
+                parts.append(marked("blockquote", 40))
             else:
                 parts.append(other())
-        return element(pick(_BODIES), "".join(parts))
+        inside = "".join(parts)
+        for _ in range(pick([0, 0, 0, 1, 2])):
+            inside = element(unnamed(), inside)
+        return element(unnamed() if random.random() < 0.15 else pick(_BODIES), inside)
 
     before, after = ("".join(other() for _ in range(random.integers(0, 6))) for _ in range(2))
     body = before + article() + after
@@ -273,13 +297,14 @@ def trained_labeller() -> Labeller:
     return labeller
 
 
-def article_texts(pages: list[str | None], labeller: Labeller, together: int = 64) -> list[str]:
-    """The article text of each page; pages of similar length are labelled together."""
+def article_texts(pages: list[str | None], labeller: Labeller, together: int = LABELLED_TOGETHER) -> list[str]:
+    """The article text of each page; pages of similar length are labelled together, a very long one alone."""
     found = [blocks(p or "") for p in pages]
     out = [""] * len(pages)
-    order = sorted((i for i in range(len(pages)) if found[i]), key=lambda i: len(found[i]))
-    for start in range(0, len(order), together):
-        chosen = order[start : start + together]
+    order = sorted((i for i in range(len(pages)) if found[i]), key=lambda i: -len(found[i]))
+    while order:
+        count = max(1, together // len(found[order[0]]))
+        chosen, order = order[:count], order[count:]
         scores = labeller.scores(*padded([features(found[i]) for i in chosen]))[0]
         for column, i in enumerate(chosen):
             out[i] = " ".join(text for (_, text, _), score in zip(found[i], scores[:, column]) if score >= 0.5)

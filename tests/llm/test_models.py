@@ -94,6 +94,27 @@ def test_article_text_of_unseen_layouts():
     assert right / total > 0.98
 
 
+AROUND = "<nav><ul><li><a href=/>Home</a><li><a>Contents</a></ul></nav>{}<aside><h3>Related</h3><ul><li><a>Moon phases</a></ul></aside><footer>© 2024 Harbor News. All rights reserved.</footer>"
+
+
+def test_articles_of_other_layouts_come_whole():
+    """Pages written for the test: nested bodies, tables, code and names that say nothing."""
+    table = "<table><tr><th>Day</th><th>Height</th></tr><tr><td>Monday</td><td>2 m</td></tr></table>"
+    text = f"<h1>Reading a tide table</h1><p>Look up the day first, then the height.</p>{table}<pre>for day in week: print(day)</pre><p>That is all there is to it.</p>"
+    want = "Reading a tide table Look up the day first, then the height. Day Height Monday 2 m for day in week: print(day) That is all there is to it."
+    layouts = ['<div id="bodyContent"><div class="mw-parser-output">{}</div></div>', "<article>{}</article>", '<main><div class="x1 kq">{}</div></main>']
+    found = pages.article_texts([f"<html><body>{AROUND.format(x.format(text))}</body></html>" for x in layouts], pages.trained_labeller())
+    assert found == [want] * 3
+
+
+def test_a_page_of_many_blocks_is_labelled_alone(monkeypatch):
+    sizes, padded = [], pages.padded
+    monkeypatch.setattr(pages, "padded", lambda given: sizes.append([len(p) for p in given]) or padded(given))
+    long = "<article>" + "<p>Some words of an article.</p>" * 9000 + "</article>"
+    found = pages.article_texts([long, None, *["<article><p>Some words of an article.</p></article>"] * 5], pages.trained_labeller())
+    assert sizes == [[9000], [1] * 5] and found[1] == "" and found[0].count("Some") == 9000
+
+
 def test_blocks_of_untidy_pages():
     page = "<body><script>var t='</p>';</script><p>One <b>bo</b>ld&amp;\n two<p>Next<br>line<!-- no --><ul><li>a<li>b</ul><a href='>'>link</a>&eacute;</body"
     assert [(text, names[-1]) for names, text, _ in pages.blocks(page)] == [
