@@ -48,3 +48,19 @@ def test_each_stage_takes_effect(spark, corpus):
 def test_run_packs_what_is_left(spark, corpus):
     rows = corpus_pipeline.run(spark, corpus[0]).collect()
     assert {r.doc_id for r in rows} == set(range(120)) and all(r.offset + r.length <= 4096 for r in rows)
+
+
+def test_own_columns_nulls_and_repeated_rows_pass(spark, corpus, tmp_path):
+    """Columns named like those that steps add keep their values; a table needs no column but id and text."""
+    folder, texts, _ = corpus
+    rows = [(i, texts[i], f"own {i}", "mine") for i in range(60)] + [(0, texts[0], "own 0", "mine"), (None, texts[70], "none", "mine"), (900, None, "null", "mine"), (901, "", "empty", "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string, secrets string")
+    for table in (docs, docs.limit(0)):
+        left = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, folder)
+            assert left.columns == docs.columns
+        kept = left.collect()
+        assert all(r.secrets == "mine" and r.score == (f"own {r.doc_id}" if r.doc_id is not None and r.doc_id < 900 else r.score) for r in kept)
+        assert {r.doc_id for r in kept} >= (set(range(60)) if table is docs else set())
+        assert corpus_pipeline.STAGES[-1][1](spark, left, folder).count() >= len(kept)
