@@ -6,7 +6,7 @@ four return documents with the columns they got; the last returns the packed pie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, near_duplicates, packing, quality, repeats, secrets
@@ -14,15 +14,28 @@ from marquee.llm.batches import documents, sent_if_few, stored
 from marquee.llm.queries import END_OF_DOCUMENT, LEAST_QUALITY, SEQUENCE_TOKENS, quality_labels
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns only, with the number of characters brought up to date."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """The id and text of each document, with its other columns where no step can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(0).alias("__")).alias("__others"))
+
+
+def _together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the number of characters brought up to date if there is one."""
+
+    def column(name: str) -> Column:
+        if name in ("doc_id", "text"):
+            return F.col(name)
+        same = F.col("__others")[name]
+        return (F.length("text").cast(docs.schema[name].dataType) if name == "n_chars" else same).alias(name)
+
+    return found.select(*map(column, docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score(docs, *quality.train(docs, quality_labels(spark, data_dir)))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    scored = quality.score(_apart(docs), *quality.train(docs, quality_labels(spark, data_dir)))
+    return _together(scored.where(F.col("score") >= LEAST_QUALITY), docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,13 +47,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages out that an earlier document has; a document that had nothing else becomes empty."""
-    return _with_text(repeats.remove_repeats(docs), docs.columns)
+    return _together(repeats.remove_repeats(_apart(docs)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens by their kind in brackets."""
-    found = secrets.find(docs)
-    return _with_text(found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets"))), docs.columns)
+    found = secrets.find(_apart(docs))
+    return _together(found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
