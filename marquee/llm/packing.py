@@ -7,8 +7,10 @@ than its share, and the number of rounds grows with the logarithm of the number
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -115,6 +117,12 @@ def _coder(vocabulary_json: str) -> WordCoder:
     return WordCoder(vocabulary_json)
 
 
+def _return_memory() -> None:
+    """Give free memory back to the machine: Python workers live on and share it with later steps."""
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length: int) -> DataFrame:
     """The pieces of each document: its token ids plus ``end_id``, cut only where longer than ``length``.
 
@@ -135,6 +143,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length:
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], [x.split()[0] for x in PIECES.split(", ")])
+        coder.forget()
+        _return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 
