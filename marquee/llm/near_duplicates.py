@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text_size, sent_if_few, stored
+from marquee.llm.batches import by_text_size, sent_if_few, stored, tidy
 from marquee.operators.components import connected_components
 
 SHINGLE = 5
@@ -64,6 +64,7 @@ def _cut(docs: DataFrame, fragments: int) -> DataFrame:
     The ids and set sizes of a block go with its first fragment.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, block = _WordHashes(), TaskContext.get().partitionId() << 32
         for batch in by_text_size(batches):
@@ -128,6 +129,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n``, the shingles and a hash of the whole set."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in by_text_size(batches):

@@ -7,10 +7,8 @@ than its share, and the number of rounds grows with the logarithm of the number
 
 from __future__ import annotations
 
-import ctypes
 import json
 import os
-import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import by_text_size, segments, stored
+from marquee.llm.batches import by_text_size, segments, stored, tidy
 
 #: How many partitions of one round meet in one partition of the next.
 FAN_IN = 8
@@ -117,12 +115,6 @@ def _coder(vocabulary_json: str) -> WordCoder:
     return WordCoder(vocabulary_json)
 
 
-def _return_memory() -> None:
-    """Give free memory back to the machine: Python workers live on and share it with later steps."""
-    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-        libc.malloc_trim(0)
-
-
 def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length: int) -> DataFrame:
     """The pieces of each document: its token ids plus ``end_id``, cut only where longer than ``length``.
 
@@ -130,6 +122,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = _coder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in by_text_size(batches):
@@ -144,7 +137,6 @@ def tokenized_pieces(docs: DataFrame, vocabulary_json: str, end_id: int, length:
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], [x.split()[0] for x in PIECES.split(", ")])
         coder.forget()
-        _return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 

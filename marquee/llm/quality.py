@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marquee.llm.batches import by_text_size, with_columns, with_fields
+from marquee.llm.batches import by_text_size, tidy, with_columns, with_fields
 
 #: Words share this many buckets, so the vectors have the same, small size for every corpus.
 BUCKETS, SIZE = 8192, 64
@@ -56,6 +56,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     doesn't grow with the corpus.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = _index_vectors()
         buckets, table = _Buckets(), np.zeros(BUCKETS * SIZE)
@@ -153,6 +154,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 600) -> Network:
 def _with_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = _Buckets()
         for batch in batches:
@@ -184,6 +186,7 @@ def score(docs: DataFrame, vectors: np.ndarray, network: Network) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((vectors, network))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (table, net), buckets = shared.value, _Buckets()
         for batch in by_text_size(batches):

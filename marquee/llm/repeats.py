@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from marquee.llm.batches import by_text_size, stored, with_columns, with_fields
+from marquee.llm.batches import by_text_size, stored, tidy, with_columns, with_fields
 
 #: Words that a whole line must have to be removed; shorter ones recur by chance.
 LEAST_LINE_WORDS = 5
@@ -86,6 +86,7 @@ def _windows(text: str, length: int, hashes: _Hashes) -> tuple[np.ndarray, np.nd
 def _recurring_runs(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
     """A table of bits, set for the runs that stand for windows at two places or more, and the bits of its index."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             hashes, found = _Hashes(), [np.empty(0, np.uint64)]
@@ -118,6 +119,7 @@ def _compared_windows(docs: DataFrame, length: int) -> DataFrame:
     table, bits = _recurring_runs(docs, length)
     sent = docs.sparkSession.sparkContext.broadcast(table)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, chars=1_000_000):
             hashes, digests, rows, starts = _Hashes(), [], [], []
@@ -161,6 +163,7 @@ def _with_earlier(found: DataFrame) -> DataFrame:
 def later_lines(docs: DataFrame, least_words: int = LEAST_LINE_WORDS) -> DataFrame:
     """``doc_id``, ``copy`` and ``lines``: the numbers of the lines that an earlier line equals, but for case and white space."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             digests, rows, starts = [], [], []
@@ -265,6 +268,7 @@ def remove_lines(docs: DataFrame, least_words: int = LEAST_LINE_WORDS) -> DataFr
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("removed")
     joined = _found_for(docs, later_lines(docs, least_words), "lines")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             texts, removed = [], []
@@ -288,6 +292,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, least_line_w
     docs = stored(remove_lines(docs, least_line_words), "distinct-lines")
     joined = _found_for(docs, later_copies(docs, least_words), "copies")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             texts, removed = batch["text"].to_pylist(), [[(p["start"], p["end"]) for p in places] for places in batch["removed"].to_pylist()]
