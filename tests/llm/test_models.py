@@ -108,10 +108,11 @@ def test_articles_of_other_layouts_come_whole():
 
 
 def test_a_page_of_many_blocks_is_labelled_alone(monkeypatch):
+    labeller = pages.trained_labeller()  # training pads pages, too
     sizes, padded = [], pages.padded
     monkeypatch.setattr(pages, "padded", lambda given: sizes.append([len(p) for p in given]) or padded(given))
     long = "<article>" + "<p>Some words of an article.</p>" * 9000 + "</article>"
-    found = pages.article_texts([long, None, *["<article><p>Some words of an article.</p></article>"] * 5], pages.trained_labeller())
+    found = pages.article_texts([long, None, *["<article><p>Some words of an article.</p></article>"] * 5], labeller)
     assert sizes == [[9000], [1] * 5] and found[1] == "" and found[0].count("Some") == 9000
 
 
