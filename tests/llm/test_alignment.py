@@ -74,3 +74,16 @@ def test_common_places_of_lists():
         want = np.intersect1d(one, other, return_indices=True)[1:]
         for got in (alignment.common_ends(one, other), alignment.common_ends(other, one)[::-1]):
             assert all(np.array_equal(x, y) for x, y in zip(got, want))
+
+
+def test_remembered_words_are_bounded_by_their_length():
+    pieces = alignment.SentencePieces(alignment.read_model(FILES[1]))
+    for i in range(8):
+        pieces.encode([f"{i}" + "語" * 1_000_000])
+    assert sum(map(len, pieces.numbers)) <= alignment.REMEMBERED_CHARS + 2_000_000
+
+
+def test_blocks_are_rated_one_at_a_time(spark):
+    models = [alignment.read_model(n) for n in FILES]
+    plan = alignment.rate_links(alignment.align(documents(spark, {1: "the house"}), *models))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan
