@@ -67,3 +67,11 @@ def test_catalog_ignores_row_order_and_partitioning(spark, seed, partitions):
     base = sorted(map(tuple, catalog_of(spark, GENRE_LINES, ACTOR_RECORDS, ACTRESS_RECORDS).collect()))
     other = sorted(map(tuple, catalog_of(spark, *shuffled, partitions=partitions).collect()))
     assert other == base
+
+
+def test_couples_are_never_shuffled(spark):
+    genres = spark.createDataFrame([("t", "Drama")], "title string, genre string")
+    people = spark.createDataFrame([("t", "a"), ("t", "b")], "title string, person string")
+    plan = physical(cat.movie_couples(genres, people, people))
+    shuffled = plan[plan.index("Exchange") :].splitlines()
+    assert not [line for line in shuffled if "actor#" in line and "actress#" in line]
