@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from marquee.functions.stemming import stem
 from pyspark.sql import functions as F
 
 from marquee.operators import search as se
+from marquee.operators import search_blocks
 from marquee.operators import text_index as ti
 
 PLOTS = [
@@ -132,3 +134,21 @@ def test_search_log_skew_salting_is_exact(spark, monkeypatch):
 def test_only_trailing_spaces_end_a_text(spark):
     texts = spark.createDataFrame([("foo  \r",), (" a  b  ",), ("",)], "t string")
     assert [r.w for r in texts.select(ti.split_terms(F.col("t")).alias("w")).collect()] == [["foo", "", "\r"], ["", "a", "", "b"], []]
+
+
+def test_best_titles_of_blocks_are_those_of_all_matches(spark, monkeypatch):
+    chance = random.Random(5)
+    words = [f"w{i}" for i in range(12)]
+    text = lambda n: " ".join(chance.choice(words) for _ in range(n))
+    # Few titles and short texts, so that scores tie and pairs of title and score repeat.
+    plots = spark.createDataFrame([(i, f"T{chance.randrange(9)}", text(chance.randrange(1, 5))) for i in range(120)], "record_id long, title string, plot string")
+    tf = ti.hashed_term_counts(ti.tokenize_plots(plots))
+    idf = ti.idf_table(tf, 120)
+    postings = ti.weighted_postings(tf, idf)
+    queries = spark.createDataFrame([(i, text(chance.randrange(0, 4))) for i in range(40)] + [(99, "nowhere")], "query_id long, terms string")
+    buckets = se.query_buckets(queries)
+    monkeypatch.setattr(search_blocks, "PLOTS_TOGETHER", 30)
+    found = search_blocks.best_scores(postings, buckets, 4)
+    want = {tuple(r) for r in se.top_titles(se.score_postings(postings, buckets, idf), 4).collect()}
+    assert {tuple(r) for r in se.top_titles(found, 4).collect()} == want and len(want) > 100
+    assert found.count() < se.score_postings(postings, buckets).count()
