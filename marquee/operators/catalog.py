@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import norm
 from marquee.operators.skew import salted_join
+from marquee.session import fresh_path
+from marquee.sources.sinks import store_table
 
 ACTORS = "actors"
 ACTRESSES = "actresses"
@@ -179,19 +181,29 @@ def couples_per_title(actors: DataFrame, actresses: DataFrame) -> DataFrame:
 def frequent_couples(actors: DataFrame, actresses: DataFrame, k: int = 100, min_titles: int = 2) -> DataFrame:
     """Actor-actress pairs sharing at least ``min_titles`` titles, the top ``k`` by that count.
 
-    Only performers with at least ``min_titles`` titles can form such a pair, so both sides are
-    pruned to them before the pairs of each title are formed; the join is salted.
+    A pair can't share more titles than either performer has. So the pairs of the busiest performers are
+    counted first, and performers with fewer titles are taken in only while their pairs could still be among
+    the top ``k``. The result is exact.
     """
-    a = actors.select("title", F.col("person").alias("actor")).distinct()
-    b = actresses.select("title", F.col("person").alias("actress")).distinct()
-    a = a.join(a.groupBy("actor").count().where(F.col("count") >= min_titles).select("actor"), "actor", "left_semi")
-    b = b.join(b.groupBy("actress").count().where(F.col("count") >= min_titles).select("actress"), "actress", "left_semi")
-    pairs = salted_join(a, b, ["title"]).groupBy("actor", "actress").agg(F.count("*").alias("titles"))
-    top = pairs.where(F.col("titles") >= min_titles).orderBy(
-        F.desc("titles"), F.asc("actor"), F.asc("actress")
-    ).limit(k)
-    w = Window.orderBy(F.desc("titles"), F.asc("actor"), F.asc("actress"))
-    return top.select(F.row_number().over(w).alias("rank"), "actor", "actress", "titles")
+    spark = actors.sparkSession
+
+    def credits(people: DataFrame, name: str) -> DataFrame:
+        people = people.select("title", F.col("person").alias(name)).distinct()
+        counts = people.groupBy(name).agg(F.count("*").alias("credits")).where(F.col("credits") >= min_titles)
+        return store_table(people.join(counts, name), fresh_path(spark, f"{name}_credits"))
+
+    a, b = credits(actors, "actor"), credits(actresses, "actress")
+    order = [F.desc("titles"), F.asc("actor"), F.asc("actress")]
+    least = max(min_titles, min(side.agg(F.max("credits")).first()[0] or 0 for side in (a, b)) // 2)
+    while True:
+        busy = [side.where(F.col("credits") >= least).drop("credits") for side in (a, b)]
+        pairs = salted_join(*busy, ["title"]).groupBy("actor", "actress").agg(F.count("*").alias("titles"))
+        top = store_table(pairs.where(F.col("titles") >= min_titles).orderBy(*order).limit(k), fresh_path(spark, "top_couples"))
+        found = top.agg(F.count("*").alias("n"), F.min("titles").alias("last")).first()
+        reached = found["last"] if found["n"] == k else min_titles
+        if reached >= least or least == min_titles:
+            return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "actor", "actress", "titles")
+        least = max(reached, least // 2)
 
 
 def performer_titles(actors: DataFrame, actresses: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
@@ -182,3 +185,20 @@ def test_catalog_job_keeps_what_its_lists_reject(spark, data_root, scratch_dir):
     found = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/catalog_rejects").collect()}
     want = {tuple(r) for r in lists.malformed_list_records(spark, f"{data_root}/sf0.001").collect()}
     assert found == {r for r in want if r[0] != lists.PLOT_RECORDS} and found and catalog.count()
+
+
+def test_frequent_couples_are_those_of_all_pairs(spark, monkeypatch):
+    chance = random.Random(3)
+    names = [f"p{i:02d}" for i in range(40)]
+    casts = {t: [chance.sample(names[: chance.randrange(2, 40)], 2) for _ in "ab"] for t in range(150)}
+    sides = [spark.createDataFrame([(str(t), p) for t, c in casts.items() for p in c[i]], "title string, person string") for i in (0, 1)]
+    shared = Counter((x, y) for a, b in casts.values() for x in a for y in b)
+    want = sorted(((-n, x, y) for (x, y), n in shared.items() if n >= 2))
+    joined = []
+    monkeypatch.setattr(cat, "salted_join", lambda a, b, keys: joined.append(a.join(b, keys)) or joined[-1])
+    for k in (3, 30, 5000):
+        joined.clear()
+        found = cat.frequent_couples(*sides, k).orderBy("rank").collect()
+        assert [(-r.titles, r.actor, r.actress) for r in found] == want[:k]
+        if k == 3:  # pairs of people with few titles aren't formed
+            assert joined[-1].count() < sum(shared.values())
