@@ -203,3 +203,12 @@ def test_rating_file_is_read_and_parsed(spark, scratch_dir):
     assert got == [(1, 1, 4.0), (1, 2, 3.5)]
     assert sorted(r.reason for r in rt.rating_rejects(parsed).collect()) == ["header", "too_few_fields"]
     assert all(r.landed_at is not None for r in parsed.collect())
+
+
+def test_estimated_raters_are_close_and_sketches_sorted_by_movie(spark):
+    ratings = spark.range(6000).selectExpr("cast(sqrt(id) / 8 as int) as movie_id", "cast(id % 2500 as int) as user_id")
+    exact = {r.movie_id: r.n for r in ratings.groupBy("movie_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    estimated = rt.approx_raters(ratings)
+    assert all(abs(r.raters - exact[r.movie_id]) <= 0.05 * exact[r.movie_id] for r in estimated.collect())
+    # Unlike a plain hash aggregate, this one sorts when too many movies are open.
+    assert "ObjectHashAggregate" in estimated._jdf.queryExecution().executedPlan().toString()
