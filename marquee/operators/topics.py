@@ -1,25 +1,36 @@
-"""Topic clustering of plots with latent Dirichlet allocation (MLlib's LDA).
+"""Topic clustering of plots with latent Dirichlet allocation, fitted by expectation-maximization.
 
 Documents are the hashed term counts of the plot index: a record's (bucket, count) pairs
 become one sparse vector whose indices are the buckets themselves, so feature numbers are
 stable from run to run and topics can be described by bucket directly.
+
+The model is a small table, the weight of each bucket in each topic. It goes to every task; in a
+round, tasks split the terms of their plots among the topics, and only sums per bucket are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.text_index import NUM_FEATURES
-from marquee.session import ensure_checkpoint_dir
 
 TOPICS = 10
 SEED = 7
 MAX_ITER = 20
 
+#: Times that a plot's topic mixture is brought in line with the topics of its terms, in each round.
+MIXTURE_STEPS = 5
+#: Plots whose terms a task splits at a time.
+TOGETHER = 1000
+#: Shares are added up as whole multiples of 1 / UNIT, so that their order doesn't change a sum.
+UNIT = 1 << 20
+
 
 def bucket_vectors(tf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(record_id, title, features): each record's bucket counts as a sparse vector.
@@ -33,47 +44,77 @@ def bucket_vectors(tf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame
     return counter.transform(names).select("record_id", "title", "features")
 
 
-def fixed_layout(vectors: DataFrame, partitions: int) -> DataFrame:
-    """The same documents always in the same partitions and order, so a fit with a fixed seed
-    sums in the same order and gives the same topics on every run."""
-    return vectors.repartition(partitions, "record_id").sortWithinPartitions("record_id")
+def _split_terms(features: pa.StructArray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The topic mixture of each plot; the buckets of all terms, and how often each occurs by topic.
 
+    ``model`` has a row per bucket. Mixtures start even, so equal plots get equal ones.
+    """
+    indices, counts = features.field("indices"), features.field("values").flatten().to_numpy()
+    sizes = np.diff(indices.offsets.to_numpy())
+    buckets, starts = indices.flatten().to_numpy(), np.cumsum(sizes) - sizes
+    topics = model.shape[1]
+    mixture = np.ones((len(sizes), topics))
+    for _ in range(MIXTURE_STEPS):
+        shares = np.repeat(mixture, sizes, axis=0) * model[buckets]
+        shares *= (counts / shares.sum(axis=1))[:, None]
+        mixture = np.add.reduceat(shares, starts, axis=0) + 50 / topics
+    return mixture, buckets, shares
 
-def fit_topics(
-    vectors: DataFrame, k: int = TOPICS, seed: int = SEED, max_iter: int = MAX_ITER, optimizer: str = "em"
-) -> LDAModel:
-    """Fit LDA on a ``features`` vector column.
 
-    The default expectation-maximization optimizer spreads plots over the topics; on plot
-    text dominated by a few very common terms the online optimizer put every record in one
-    topic. EM checkpoints its document-term graph into the shared checkpoint folder.
-    """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="features", optimizer=optimizer, checkpointInterval=10)
-    return lda.fit(vectors)
+def _some(vectors: DataFrame, *columns: str) -> DataFrame:
+    return vectors.select(*columns, F.unwrap_udt("features").alias("features")).where(F.size("features.indices") > 0)
 
 
-def dominant_topics(model: LDAModel, vectors: DataFrame) -> DataFrame:
+def fit_topics(vectors: DataFrame, k: int = TOPICS, seed: int = SEED, max_iter: int = MAX_ITER) -> np.ndarray:
+    """Fit LDA on a ``features`` vector column: the weight of each bucket (row) in each of ``k`` topics.
+
+    The priors are the usual ones of expectation-maximization, 50 / k + 1 for mixtures and 1.1 for terms;
+    they spread plots over the topics although a few very common terms dominate the text.
+    """
+    first = vectors.select("features").first()
+    model = np.random.default_rng(seed).exponential(size=(len(first["features"]) if first else NUM_FEATURES, k)) + 0.1
+    model /= model.sum(axis=0)
+    for _ in range(max_iter):
+        shared = vectors.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shared.value.shape)
+            for batch in batches:
+                for at in range(0, batch.num_rows, TOGETHER):
+                    _, buckets, shares = _split_terms(batch["features"].slice(at, TOGETHER), shared.value)
+                    for topic, share in enumerate(np.rint(shares * UNIT).T):
+                        total[:, topic] += np.bincount(buckets, share, len(total))
+            seen = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].astype(np.int64).T)], ["bucket", *names])
+
+        names = [f"topic_{i}" for i in range(k)]
+        parts = _some(vectors).mapInArrow(run, ", ".join(f"{c} long" for c in ["bucket", *names]))
+        sums = parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in names]).toArrow()
+        model = np.full(model.shape, 0.1)
+        model[sums["bucket"].to_numpy()] += np.column_stack([sums[c].to_numpy() for c in names]) / UNIT
+        model /= model.sum(axis=0)
+        shared.destroy()
+    return model
+
+
+def dominant_topics(model: np.ndarray, vectors: DataFrame) -> DataFrame:
     """(record_id, title, cluster): the topic of largest weight, ties to the lower number."""
-    mix = vector_to_array(F.col("topicDistribution"))
-    return model.transform(vectors).select(
-        "record_id", "title", (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("cluster")
-    )
+    shared = vectors.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                topic = _split_terms(part["features"], shared.value)[0].argmax(axis=1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part["record_id"], part["title"], pa.array(topic)], ["record_id", "title", "cluster"])
+
+    return _some(vectors, "record_id", "title").mapInArrow(run, "record_id long, title string, cluster int")
 
 
-def topic_terms(model: LDAModel, bucket_terms: DataFrame, n: int = 10) -> DataFrame:
+def topic_terms(model: np.ndarray, bucket_terms: DataFrame, n: int = 10) -> DataFrame:
     """(topic, rank, bucket, term, weight): each topic's ``n`` heaviest buckets and a
     representative term (the most frequent stem of that bucket)."""
-    topics = model.describeTopics(n).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t")
-    )
-    return (
-        topics.select(
-            "topic",
-            (F.col("pos") + 1).alias("rank"),
-            F.col("t.termIndices").alias("bucket"),
-            F.col("t.termWeights").alias("weight"),
-        )
-        .join(bucket_terms, "bucket", "left")
-        .select("topic", "rank", "bucket", "term", "weight")
-    )
+    best = np.argsort(-model, axis=0, kind="stable")[:n]
+    rows = [(t, i + 1, int(b), float(model[b, t])) for t in range(model.shape[1]) for i, b in enumerate(best[:, t])]
+    topics = bucket_terms.sparkSession.createDataFrame(rows, "topic int, rank int, bucket int, weight double")
+    return topics.join(bucket_terms, "bucket", "left").select("topic", "rank", "bucket", "term", "weight")

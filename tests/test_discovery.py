@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from marquee.operators.components import connected_components
 from marquee.operators import graph, similarity, topics
 
@@ -128,3 +130,11 @@ def test_topic_vectors_have_a_place_per_bucket(spark):
     tf = spark.createDataFrame([(1, "A", 3, 2), (1, "A", 9, 1), (2, "B", 0, 4)], "record_id long, title string, bucket int, tf long")
     got = {r.record_id: dict(zip(r.features.indices.tolist(), r.features.values)) for r in topics.bucket_vectors(tf, 10).collect()}
     assert got == {1: {3: 2.0, 9: 1.0}, 2: {0: 4.0}}
+
+
+def test_topics_do_not_depend_on_how_plots_are_dealt(spark):
+    rows = [(i, f"T{i}", (i * j) % 90, j) for i in range(60) for j in range(1, 9)]
+    tf = spark.createDataFrame(rows, "record_id long, title string, bucket int, tf long").groupBy("record_id", "title", "bucket").agg(F.sum("tf").alias("tf"))
+    vectors = topics.bucket_vectors(tf, 100)
+    models = [topics.fit_topics(vectors.repartition(n), k=3, max_iter=4) for n in (1, 5)]
+    assert (models[0] == models[1]).all()
