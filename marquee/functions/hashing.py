@@ -34,6 +34,14 @@ def jvm_string_hash(c: Column | str) -> Column:
     return F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned)
 
 
+def string_hash(text: str) -> int:
+    """The same hash of one Python string."""
+    h = 0
+    for unit in memoryview(text.encode("utf-16-le", "surrogatepass")).cast("H"):
+        h = (31 * h + unit) & 0xFFFFFFFF
+    return h - _TWO_32 if h >= _TWO_31 else h
+
+
 def hash_bucket(c: Column | str, num_features: int = 10000) -> Column:
     """Bucket of a term: its JVM string hash modulo ``num_features``, non-negative, as int."""
     return F.pmod(jvm_string_hash(c), F.lit(num_features)).cast("int")

@@ -2,18 +2,23 @@
 
 The index is relational: one posting ``(record_id, title, bucket, tf, weight)`` per plot
 record and hash bucket, not a vector column. Each plot record is its own document even when
-titles repeat. Stems and buckets are computed once per distinct token and joined back; the
-join is salted because a few tokens (such as 'the', which is not a stop word) occur in
-nearly every record.
+titles repeat. A record's terms are counted where its tokens are, so no token is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from marquee.functions.hashing import hash_bucket
-from marquee.functions.stemming import stem_column
+from marquee.functions.hashing import hash_bucket, string_hash
+from marquee.functions.stemming import stem, stem_column
 
 NUM_FEATURES = 10000
 
@@ -67,27 +72,32 @@ def term_buckets(vocabulary: DataFrame, num_features: int = NUM_FEATURES) -> Dat
     return vocabulary.select("token", "stem", hash_bucket("stem", num_features).alias("bucket"))
 
 
-def bucket_counts(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(record_id, title, bucket, tf): token counts mapped to stem buckets and summed.
-
-    Colliding terms add up in their bucket.
-    """
-    return (
-        counts.join(vocabulary.select("token", "bucket"), "token")
-        .groupBy("record_id", "title", "bucket")
-        .agg(F.sum("n").alias("tf"))
-    )
+@lru_cache(maxsize=200_000)
+def _stem_hash(token: str) -> int:
+    return string_hash(stem(token))
 
 
 def hashed_term_counts(tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(record_id, title, bucket, tf): stemmed term counts per record and hash bucket.
 
-    Counts per (record, token) are reduced first, then joined to the stemmed vocabulary of
-    distinct tokens. Records without terms give no rows.
+    Colliding terms add up in their bucket. Each row of ``tokens`` is counted on its own, and its
+    postings follow each other. Records without terms give no rows.
     """
-    counts = token_counts(tokens)
-    vocab = term_buckets(stem_column(counts.select("token").distinct(), "token", "stem"), num_features)
-    return bucket_counts(counts, vocab)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["tokens"].flatten().dictionary_encode()
+            hashes = np.array([_stem_hash(w) for w in words.dictionary.to_pylist()], np.int64)
+            rows = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(batch["tokens"]), 0))
+            places = rows * num_features + hashes[words.indices] % num_features
+            places, tf = np.unique(places, return_counts=True)
+            row, bucket = np.divmod(places, num_features)
+            columns = [batch["record_id"].take(pa.array(row)), batch["title"].take(pa.array(row)), pa.array(bucket.astype(np.int32)), pa.array(tf)]
+            yield pa.RecordBatch.from_arrays(columns, ["record_id", "title", "bucket", "tf"])
+
+    lower = tokens.select("record_id", "title", F.transform("tokens", F.lower).alias("tokens"))
+    schema = StructType([*lower.schema[:2], StructField("bucket", IntegerType()), StructField("tf", LongType())])
+    return lower.mapInArrow(run, schema)
 
 
 def idf_table(tf: DataFrame, n_docs: Column | int) -> DataFrame:

@@ -18,7 +18,6 @@ from marquee.operators import cleaning as cl
 from marquee.operators import search as se
 from marquee.operators import text_index as ti
 from marquee.operators.search_blocks import best_scores
-from marquee.functions.stemming import stem_column
 from marquee.plans.lists import PLOT_RECORDS, parsed_plots
 from marquee.session import completed_build, fresh_path, input_version, mark_completed, shared_root
 from marquee.sources.files import read_table, table_path
@@ -41,7 +40,7 @@ class PlotIndex:
 
 _PARTS = ("plots", "tokens", "vocabulary", "tf", "idf", "postings", "norms")
 # Bumped whenever the stored layout or the text analysis changes, so older builds are not reused.
-INDEX_FORMAT = 2
+INDEX_FORMAT = 3
 
 
 def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIndex:
@@ -52,11 +51,8 @@ def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIn
     """
     plots = store_table(cl.accepted(parsed_plots(spark, data_dir)), f"{out_dir}/plots")
     tokens = store_table(ti.tokenize_plots(plots), f"{out_dir}/tokens")
-    counts = store_table(ti.token_counts(tokens), f"{out_dir}/counts")
-    vocabulary = store_table(
-        ti.term_buckets(stem_column(counts.select("token").distinct(), "token", "stem")), f"{out_dir}/vocabulary"
-    )
-    tf = store_table(ti.bucket_counts(counts, vocabulary), f"{out_dir}/tf")
+    vocabulary = store_table(ti.term_buckets(ti.stem_vocabulary(tokens)), f"{out_dir}/vocabulary")
+    tf = store_table(ti.hashed_term_counts(tokens), f"{out_dir}/tf")
     idf = store_table(ti.idf_table(tf, plots.count()), f"{out_dir}/idf")
     postings = ti.weighted_postings(tf, idf)
     postings.repartitionByRange("bucket").sortWithinPartitions("bucket", "record_id").write.parquet(

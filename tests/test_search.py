@@ -152,3 +152,10 @@ def test_best_titles_of_blocks_are_those_of_all_matches(spark, monkeypatch):
     want = {tuple(r) for r in se.top_titles(se.score_postings(postings, buckets, idf), 4).collect()}
     assert {tuple(r) for r in se.top_titles(found, 4).collect()} == want and len(want) > 100
     assert found.count() < se.score_postings(postings, buckets).count()
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    tokens = spark.createDataFrame([(1, "A", ["wars", "war", "", "Aa", "BB"]), (2, "B", []), (3, "C", None)], "record_id long, title string, tokens array<string>")
+    counts = ti.hashed_term_counts(tokens)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {(r.record_id, r.bucket): r.tf for r in counts.collect()} == {(1, 0): 1, (1, 7480): 2, (1, 3104): 1, (1, 3136): 1}
