@@ -58,7 +58,8 @@ def build_plot_index(spark: SparkSession, data_dir: str, out_dir: str) -> PlotIn
     postings.repartitionByRange("bucket").sortWithinPartitions("bucket", "record_id").write.parquet(
         f"{out_dir}/postings"
     )
-    store_table(ti.record_norms(spark.read.parquet(f"{out_dir}/postings")), f"{out_dir}/norms")
+    # A record's rows are still together here, so they are added up before the shuffle.
+    store_table(ti.record_norms(postings), f"{out_dir}/norms")
     return load_plot_index(spark, out_dir)
 
 
