@@ -53,12 +53,8 @@ def tokenize_plots(plots: DataFrame, stop_words: list[str] = STOP_WORDS) -> Data
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
-    """(record_id, title, token, n): occurrences of each token per record."""
-    return (
-        tokens.select("record_id", "title", F.explode("tokens").alias("token"))
-        .groupBy("record_id", "title", "token")
-        .agg(F.count("*").alias("n"))
-    )
+    """(token, n): occurrences of each token in all records."""
+    return tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
 
 
 def stem_vocabulary(tokens: DataFrame) -> DataFrame:

@@ -159,3 +159,8 @@ def test_terms_are_counted_without_a_shuffle(spark):
     counts = ti.hashed_term_counts(tokens)
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
     assert {(r.record_id, r.bucket): r.tf for r in counts.collect()} == {(1, 0): 1, (1, 7480): 2, (1, 3104): 1, (1, 3136): 1}
+
+
+def test_occurrences_are_counted_per_token(spark):
+    tokens = spark.createDataFrame([(1, "A", ["war", "war", "hope"]), (2, "B", ["war"])], "record_id long, title string, tokens array<string>")
+    assert {tuple(r) for r in ti.token_counts(tokens).collect()} == {("war", 3), ("hope", 1)}
