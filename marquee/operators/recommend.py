@@ -7,10 +7,12 @@ largest factor dot products; already rated movies stay eligible unless excluded.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 42
+#: Ratings whose predictions one task checks.
+TASK_RATINGS = 500_000
 
 
 def train_als(
@@ -74,18 +78,37 @@ def prediction_errors(model: ALSModel, rows: DataFrame, mean: float) -> DataFram
     """One row (predicted, train_rmse, rmse, baseline_rmse) over ``rows`` (user_id, movie_id, rating, test).
 
     Only rows whose user and movie the model knows are predicted. ``rmse`` and ``baseline_rmse``, the error
-    of always guessing ``mean``, are over the test rows; they are null without any.
+    of always guessing ``mean``, are over the test rows; they are null without any. Ratings are dealt into a
+    grid by user and movie, and factors go to their line of it, so no rating is shuffled with its factors.
     """
-    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").cast("array<double>").alias("u"))
-    movies = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").cast("array<double>").alias("v"))
-    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    known = rows.join(movies, "movie_id").join(users, "user_id").select("test", "rating", (dot - F.col("rating")).alias("error"))
-    root_mean = lambda error, rows: F.sqrt(F.avg(F.when(rows, error * error)))
-    return known.agg(
-        F.count_if("test").alias("predicted"),
-        root_mean(F.col("error"), ~F.col("test")).alias("train_rmse"),
-        root_mean(F.col("error"), F.col("test")).alias("rmse"),
-        root_mean(F.col("rating") - mean, F.col("test")).alias("baseline_rmse"),
+    side = max(1, math.ceil(math.sqrt(rows.count() / TASK_RATINGS)))
+    part = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(side))
+    each = F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias("each")
+    users = model.userFactors.select("id", "features", each).select(F.lit(True).alias("user"), "id", "features", (part("id") * side + F.col("each")).alias("cell"))
+    movies = model.itemFactors.select("id", "features", each).select(F.lit(False).alias("user"), "id", "features", (F.col("each") * side + part("id")).alias("cell"))
+    placed = rows.select("user_id", "movie_id", "test", F.col("rating").cast("double"), (part("user_id") * side + part("movie_id")).alias("cell"))
+
+    def run(rated: pa.Table, factors: pa.Table) -> pa.Table:
+        vectors, known = [], np.ones(rated.num_rows, bool)
+        for column, own in (("user_id", factors["user"]), ("movie_id", pc.invert(factors["user"]))):
+            found = factors.filter(own)
+            at = pc.index_in(rated[column].cast(pa.int64()), found["id"].cast(pa.int64()))
+            known &= at.is_valid().to_numpy()
+            vectors.append((found["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(found.num_rows, -1), at.fill_null(0).to_numpy()))
+        (u, i), (v, j) = vectors
+        test, rating = rated["test"].to_numpy()[known], rated["rating"].to_numpy()[known]
+        error = np.einsum("ij,ij->i", u[i[known]], v[j[known]]) - rating if known.any() else rating
+        sums = [test.sum(), (~test).sum(), (error[~test] ** 2).sum(), (error[test] ** 2).sum(), ((rating[test] - mean) ** 2).sum()]
+        return pa.table({name: [float(x)] for name, x in zip(names, sums)})
+
+    names = ["tested", "trained", "train", "test", "baseline"]
+    sums = placed.groupBy("cell").cogroup(users.unionByName(movies).groupBy("cell")).applyInArrow(run, ", ".join(f"{n} double" for n in names))
+    root_mean = lambda squares, number: F.sqrt(F.try_divide(F.sum(squares), F.sum(number)))
+    return sums.agg(
+        F.coalesce(F.sum("tested"), F.lit(0)).cast("long").alias("predicted"),
+        root_mean("train", "trained").alias("train_rmse"),
+        root_mean("test", "tested").alias("rmse"),
+        root_mean("baseline", "tested").alias("baseline_rmse"),
     )
 
 

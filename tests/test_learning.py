@@ -156,3 +156,13 @@ def test_new_users_are_answered_one_by_one(spark, data_root):
     alone = ratings.recommend_from_stored_model(spark, data_dir, [user]).collect()
     places = lambda rows: {r["rank"]: (r.movie_id, r.title, round(r.score, 4)) for r in rows if r.user_id == user}
     assert places(alone) == places(together) and len(alone) == len(places(alone)) == 5
+
+
+def test_errors_are_the_same_on_a_finer_grid(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    rows = [(u, m, 1.0 + (u * 7 + m * 3) % 5, (u + m) % 4 == 0) for u in range(20) for m in range(15)]
+    table = spark.createDataFrame(rows, "user_id int, movie_id int, rating double, test boolean")
+    model = rec.train_als(table.where("not test"))
+    whole = rec.prediction_errors(model, table, 2.5).first()
+    monkeypatch.setattr(rec, "TASK_RATINGS", 20)
+    assert np.allclose(whole, rec.prediction_errors(model, table, 2.5).first())
