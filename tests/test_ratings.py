@@ -212,3 +212,9 @@ def test_estimated_raters_are_close_and_sketches_sorted_by_movie(spark):
     assert all(abs(r.raters - exact[r.movie_id]) <= 0.05 * exact[r.movie_id] for r in estimated.collect())
     # Unlike a plain hash aggregate, this one sorts when too many movies are open.
     assert "ObjectHashAggregate" in estimated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_stay_dealt_over_all_parts(spark):
+    lines = spark.range(1000).selectExpr("id line_id", "id % 50 user_id", "id % 20 movie_id", "3.0D rating", "timestamp_seconds(id) rated_at")
+    pairs = rt.per_pair(lines, "user_id", "movie_id")
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
