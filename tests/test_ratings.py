@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ratings as rt
 from marquee.operators import recommend as rec
 from marquee.operators.tables import _published, merge_latest
+from marquee.plans import ratings as plans
 
 MOVIE_LINES = [
     "movieId,title,genres",
@@ -218,3 +219,15 @@ def test_pairs_stay_dealt_over_all_parts(spark):
     lines = spark.range(1000).selectExpr("id line_id", "id % 50 user_id", "id % 20 movie_id", "3.0D rating", "timestamp_seconds(id) rated_at")
     pairs = rt.per_pair(lines, "user_id", "movie_id")
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_longer_rating_tables_are_grouped_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rt, "TASK_ROWS", 10)
+    lines = [(i, f"{i % 50},{i % 4},3.0,{i}", LANDED) for i in range(205)]
+    spark.createDataFrame(lines, "line_id long, line string, landed_at timestamp").write.parquet(f"{scratch_dir}/rating_rows.parquet")
+    spark.createDataFrame(list(enumerate(MOVIE_LINES)), "line_id long, line string").write.parquet(f"{scratch_dir}/movie_rows.parquet")
+    for summary in (plans.title_rating_summary, plans.user_activity_summary):
+        assert ", 21), REPARTITION_BY_NUM" in summary(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert {r.movie_id: (r.ratings, r.raters) for r in plans.title_rating_summary(spark, scratch_dir).collect()} == {
+        0: (52, 25), 1: (51, 25), 2: (51, 25), 3: (51, 25)
+    }
