@@ -226,7 +226,7 @@ def test_longer_rating_tables_are_grouped_by_more_tasks(spark, scratch_dir, monk
     lines = [(i, f"{i % 50},{i % 4},3.0,{i}", LANDED) for i in range(205)]
     spark.createDataFrame(lines, "line_id long, line string, landed_at timestamp").write.parquet(f"{scratch_dir}/rating_rows.parquet")
     spark.createDataFrame(list(enumerate(MOVIE_LINES)), "line_id long, line string").write.parquet(f"{scratch_dir}/movie_rows.parquet")
-    for summary in (plans.title_rating_summary, plans.genre_rating_summary, plans.user_activity_summary):
+    for summary in (plans.title_rating_summary, plans.genre_rating_summary, plans.top_rated_titles, plans.user_activity_summary):
         assert ", 21), REPARTITION_BY_NUM" in summary(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert {r.movie_id: (r.ratings, r.raters) for r in plans.title_rating_summary(spark, scratch_dir).collect()} == {
         0: (52, 25), 1: (51, 25), 2: (51, 25), 3: (51, 25)
