@@ -231,3 +231,12 @@ def test_longer_rating_tables_are_grouped_by_more_tasks(spark, scratch_dir, monk
     assert {r.movie_id: (r.ratings, r.raters) for r in plans.title_rating_summary(spark, scratch_dir).collect()} == {
         0: (52, 25), 1: (51, 25), 2: (51, 25), 3: (51, 25)
     }
+
+
+def test_pooled_ratings_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rt, "TASK_ROWS", 1)
+    titles = spark.createDataFrame([(1, "Blue (1993)"), (2, "Blue (2001)")], "movie_id int, title string")
+    lines = rt.accepted_lines(parsed(spark, ["1,1,4.0,100", "1,2,2.0,101", "2,2,3.0,102"]))
+    pooled = rt.pooled_title_ratings(lines, titles, 30)
+    assert pooled._jdf.queryExecution().executedPlan().toString().count(", 30), REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in pooled.collect()] == [("Blue", 3, 2, 3.0)]
