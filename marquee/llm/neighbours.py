@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marquee.llm.batches import sent_if_few, stored
+from marquee.llm.batches import stored, with_columns, with_fields
 
 #: Neighbours kept per node, and nodes that a search keeps in view.
 DEGREE, WIDTH = 20, 200
@@ -112,14 +113,28 @@ def _keep_nearest(lists: pa.Table, met: pa.Table) -> pa.Table:
 
 
 def _dealt(members: DataFrame, member: str, number: int) -> DataFrame:
-    """Replace each ``place`` of more than TOGETHER members by random ones of about that many.
+    """Cut each ``place`` of more than TOGETHER members into random ones of that many at most.
 
-    So no task gets all members of a dense region, or of a node that very many others list.
+    So no task gets all members of a dense region, or of a node that very many others list: tasks take
+    ranges of the places and, within a place, of its members in random order. The place at the edge
+    of a range is cut there; the edges move with ``number``.
     """
-    crowded = sent_if_few(members.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > TOGETHER))
-    lot = F.pmod(F.xxhash64(member, "place", F.lit(number)), F.ceil(F.col("size") / TOGETHER))
-    place = F.when(F.col("size").isNull(), F.col("place")).otherwise(F.xxhash64("place", lot))
-    return members.join(crowded, "place", "left").withColumn("place", place).drop("size")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, size = None, 0  # the place that the batch before ended in, and its members so far
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            place, at = batch["place"].to_numpy(), np.arange(batch.num_rows)
+            begins = np.r_[place[0] != last, place[1:] != place[:-1]]
+            counted = at - np.maximum.accumulate(np.where(begins, at, -size))
+            last, size = place[-1], int(counted[-1]) + 1
+            yield with_columns(batch, {"part": pa.array(counted // TOGETHER)})
+
+    order = [F.xxhash64("place", F.lit(number)), F.col("place"), F.xxhash64(member, F.lit(number))]
+    ranges = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = ranges.mapInArrow(cut, with_fields(members.schema, StructType().add("part", "long")))
+    return parts.withColumn("place", F.xxhash64("place", "part", F.spark_partition_id())).drop("part")
 
 
 def _random_places(open_: DataFrame, coded: DataFrame, count: int, number: int) -> DataFrame:

@@ -82,6 +82,14 @@ def test_members_of_a_crowded_place_are_dealt_out(spark):
     assert sum(sizes) == 20_000 and max(sizes) < 2 * neighbours.TOGETHER and sizes.count(1) == 100
 
 
+def test_places_are_dealt_without_a_join_and_small_ones_stay_whole(spark):
+    members = spark.range(60_000).selectExpr("id % 1500 place", "id member")
+    dealt = neighbours._dealt(members, "member", 1)
+    assert "Join" not in dealt._jdf.queryExecution().executedPlan().toString()
+    edges = int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
+    assert 1500 <= dealt.select("place").distinct().count() <= 1500 + edges
+
+
 def test_article_text_of_unseen_layouts():
     labeller, chance = pages.trained_labeller(), np.random.default_rng(77)
     right = total = 0
